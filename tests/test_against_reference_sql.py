@@ -1,0 +1,35 @@
+"""The daily job's core results against independent DuckDB statements, on the
+sf0.01 tables and on the copy with nulls, repeated rows and repeated keys."""
+
+from collections import Counter
+
+import duckdb
+import pytest
+
+from leadlake import jobs
+from leadlake.plans import daily_sql
+
+TABLES = ["ga4_lines", "adobe_sessions", "crm_snapshots", "lead_rules", "tracked_accounts"]
+CASES = [
+    ("validate_crm", daily_sql.CRM_VALIDATION, jobs.crm_validation),
+    ("one_lead_per_user", daily_sql.ONE_LEAD_PER_USER, jobs.crm_one_lead_per_user),
+    ("first_touch", daily_sql.FIRST_TOUCH_FOR_DAY, jobs.first_touch_for_day),
+    ("daily_records", daily_sql.DAILY_RECORDS, jobs.stamped_records_for_day),
+    ("run_counters", daily_sql.RUN_COUNTERS, jobs.run_counters),
+]
+
+
+def _bag(rows):
+    return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql,job", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, data_dir, folder_name, name, sql, job):
+    folder = f"{data_dir}/{folder_name}"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    expected = con.execute(sql).fetchall()
+    got = [tuple(r) for r in job(spark, folder).collect()]
+    assert _bag(got) == _bag(expected)
