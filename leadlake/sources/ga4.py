@@ -6,8 +6,9 @@ payload keys were missing.  Keys are only listed for lines that have a NULL
 field, so well-formed lines are parsed once.
 
 Malformed lines fail the job instead of being dropped: ``from_json`` runs in
-FAILFAST mode, and blank lines or lines without ``property_id`` or
-``property_name`` raise through a filter, which Catalyst cannot prune away.
+FAILFAST mode (wrong value types raise), and blank lines, non-objects and
+lines without ``property_id`` or ``property_name`` raise through a filter,
+which Catalyst cannot prune away.
 """
 
 from __future__ import annotations
@@ -28,11 +29,31 @@ def _absent_keys(parsed: Column, line: Column) -> Column:
     )
 
 
+def _required_keys_check(line: Column) -> Column:
+    """True for a JSON object that has both required keys; raises otherwise.
+
+    It looks at ``line`` alone (one key scan per line), so Catalyst runs it
+    right after the scan instead of copying the payload parse into it."""
+    present = F.size(F.array_intersect(F.json_object_keys(line), F.array(*[F.lit(k) for k in REQUIRED_KEYS])))
+    return F.when(
+        F.coalesce(present, F.lit(-1)) != len(REQUIRED_KEYS),
+        F.raise_error(
+            F.concat(
+                F.lit("malformed GA4 line (not a JSON object with property_id and property_name) in "),
+                F.coalesce(F.col("file_name"), F.lit("?")),
+                F.lit(" line "),
+                F.coalesce(F.col("line_no").cast("string"), F.lit("?")),
+            )
+        ),
+    ).otherwise(F.lit(True))
+
+
 def parse_ga4_lines(lines: DataFrame) -> DataFrame:
     """Parse export lines (``line`` plus location columns) into
     ``account_id, dt, file_name, line_no``, the seven payload fields and
     ``absent_keys``; fails the job on any malformed line."""
-    parsed = lines.select(
+    checked = lines.where(_required_keys_check(F.col("line")))
+    return checked.select(
         "account_id",
         "dt",
         "file_name",
@@ -45,30 +66,8 @@ def parse_ga4_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         *[F.col("_p")[f].alias(f) for f in GA4_FIELDS],
-        F.when(F.col("_p").isNotNull(), _absent_keys(F.col("_p"), F.col("line"))).alias("absent_keys"),
-        "line",
-    )
-    problem = (
-        F.when(F.col("absent_keys").isNull(), F.lit("not a JSON object"))
-        .when(F.array_contains("absent_keys", "property_id"), F.lit("no property_id"))
-        .when(F.array_contains("absent_keys", "property_name"), F.lit("no property_name"))
-    )
-    checked = parsed.where(
-        F.when(
-            problem.isNotNull(),
-            F.raise_error(
-                F.concat(
-                    F.lit("malformed GA4 line ("),
-                    problem,
-                    F.lit(") in "),
-                    F.coalesce(F.col("file_name"), F.lit("?")),
-                    F.lit(" line "),
-                    F.coalesce(F.col("line_no").cast("string"), F.lit("?")),
-                )
-            ),
-        ).otherwise(F.lit(True))
+        _absent_keys(F.col("_p"), F.col("line")).alias("absent_keys"),
     )
-    return checked.drop("line")
 
 
 def sessions_lines(ga4_lines: DataFrame, dates: list[str] | None = None) -> DataFrame:
