@@ -53,12 +53,15 @@ def parse_ga4_lines(lines: DataFrame) -> DataFrame:
     ``account_id, dt, file_name, line_no``, the seven payload fields and
     ``absent_keys``; fails the job on any malformed line."""
     checked = lines.where(_required_keys_check(F.col("line")))
+    # The parse runs inside a one-element explode: a generator decides the
+    # row count, so Catalyst keeps it even when no payload field is used,
+    # and FAILFAST still rejects values of the wrong type on a bare count.
     return checked.select(
         "account_id",
         "dt",
         "file_name",
         "line_no",
-        F.from_json("line", GA4_PAYLOAD_SCHEMA, {"mode": "FAILFAST"}).alias("_p"),
+        F.explode(F.array(F.from_json("line", GA4_PAYLOAD_SCHEMA, {"mode": "FAILFAST"}))).alias("_p"),
         "line",
     ).select(
         "account_id",
