@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake.functions.records import clean_lead_json
 from leadlake.operators import quality
 from leadlake.operators.attribution import enrich_leads, first_touch
 from leadlake.operators.classify import classify
@@ -25,7 +26,7 @@ from leadlake.plans.conversion import fit_and_score
 from leadlake.plans.daily import build_analytics, plan_daily
 from leadlake.plans.identity import identity_clusters
 from leadlake.plans.reprocess import reprocess_dead_letters
-from leadlake.plans.spend import campaign_cost_per_lead, upsert_spend
+from leadlake.plans.spend import campaign_cost_per_lead, update_spend_table, upsert_spend
 from leadlake.plans import traffic
 from leadlake.plans.run import backfill, run_daily
 from leadlake.schemas import DEAD_LETTER_REASONS, TIERS, UNIFIED_NAMES
@@ -130,14 +131,15 @@ def crm_first_per_crm_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crm_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid lines that lose to an earlier line with the same crm_id."""
-    dups = quality.duplicate_envelope(quality.crm_duplicates(crm_clean_rows(spark, folder)))
-    return dups.select("snapshot_date", "line_no", F.col("raw_record").alias("_r"), "reason").select(
+    """Valid lines that lose to an earlier line with the same crm_id, with
+    their duplicate dead-letter payload."""
+    dups = quality.crm_duplicates(crm_clean_rows(spark, folder))
+    return dups.select(
         "snapshot_date",
         "line_no",
-        F.get_json_object("_r", "$.crm_id").alias("crm_id"),
-        "reason",
-        F.col("_r").alias("raw_record"),
+        "crm_id",
+        F.lit(DEAD_LETTER_REASONS[2]).alias("reason"),
+        clean_lead_json().alias("raw_record"),
     )
 
 
@@ -516,8 +518,12 @@ def campaign_lead_funnel(spark: SparkSession, folder: str, run_date: str = DEFAU
 
 
 def campaign_spend_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Paid-media pulls merged so each key keeps its latest figures."""
-    return upsert_spend(None, _inputs(spark, folder).campaign_spend)
+    """Upsert paid-media pulls into the spend table in two deliveries (pulls
+    of March, then the rest) so each key keeps its latest figures."""
+    pulls = _inputs(spark, folder).campaign_spend
+    root = f"{work_folder(spark, 'spend')}/campaign_spend"
+    update_spend_table(spark, pulls.where(F.col("pulled_at") < F.lit("2026-04-01").cast("timestamp")), root)
+    return update_spend_table(spark, pulls, root)
 
 
 def campaign_cost_per_lead_latest(spark: SparkSession, folder: str) -> DataFrame:

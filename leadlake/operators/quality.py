@@ -114,24 +114,27 @@ def prepare_leads(crm: DataFrame) -> DataFrame:
 
 
 def audit_flags(crm: DataFrame) -> DataFrame:
-    """Every CRM line with the reason it leaves the lead set, if any."""
+    """Every CRM line with the reason it leaves the lead set, if any.
+
+    Rejects, duplicates and deduplicated rows are disjoint, so each line's
+    flags come from the step that decided them and the three sets are
+    unioned; no line-level join is needed."""
     validated = validate_crm(crm)
-    clean = flag_first(normalize_crm(validated), ["snapshot_date", "crm_id"], "line_no", "_kept")
-    kept = flag_first(clean.where("_kept"), ["snapshot_date", "analytics_user_id"], "line_no", "_lead")
-    flags = clean.select(*SNAPSHOT_KEYS, (~F.col("_kept")).alias("is_duplicate")).join(
-        kept.select(*SNAPSHOT_KEYS, "_lead"), SNAPSHOT_KEYS, "left"
+    no, yes = F.lit(False), F.lit(True)
+    rejects = validated.where(F.col("reason").isNotNull()).select(
+        *SNAPSHOT_KEYS, blank_to_empty("crm_id").alias("crm_id"), "reason",
+        no.alias("is_duplicate"), no.alias("is_extra_lead"), no.alias("is_lead"),
     )
-    out = validated.select(*SNAPSHOT_KEYS, blank_to_empty("crm_id").alias("crm_id"), "reason").join(
-        flags, SNAPSHOT_KEYS, "left"
+    clean = flag_first(normalize_crm(validated), ["snapshot_date", "crm_id"], "line_no", "_kept")
+    duplicates = clean.where(~F.col("_kept")).select(
+        *SNAPSHOT_KEYS, "crm_id", F.lit(None).cast("string").alias("reason"),
+        yes.alias("is_duplicate"), no.alias("is_extra_lead"), no.alias("is_lead"),
     )
-    return out.select(
-        *SNAPSHOT_KEYS,
-        "crm_id",
-        "reason",
-        F.coalesce("is_duplicate", F.lit(False)).alias("is_duplicate"),
-        F.coalesce(~F.col("_lead"), F.lit(False)).alias("is_extra_lead"),
-        F.coalesce(F.col("_lead"), F.lit(False)).alias("is_lead"),
+    kept = flag_first(clean.where("_kept"), ["snapshot_date", "analytics_user_id"], "line_no", "_lead").select(
+        *SNAPSHOT_KEYS, "crm_id", F.lit(None).cast("string").alias("reason"),
+        no.alias("is_duplicate"), (~F.col("_lead")).alias("is_extra_lead"), F.col("_lead").alias("is_lead"),
     )
+    return rejects.unionByName(duplicates).unionByName(kept)
 
 
 __all__ = [

@@ -110,6 +110,14 @@ class DailyPlan:
     leads: DataFrame
     rules: RuleSet
     error_timestamp: Column
+    single_date: str | None = None
+
+    def _by_date(self, df: DataFrame) -> DataFrame:
+        """Attach each snapshot-keyed row to the run dates that use it (a
+        literal column when the plan has one date)."""
+        if self.single_date is not None:
+            return df.withColumn("processing_date", F.to_date(F.lit(self.single_date)))
+        return df.join(self.date_snapshots, "snapshot_date")
 
     def records(self) -> DataFrame:
         """The run's unified records, stamped with their run date."""
@@ -119,7 +127,7 @@ class DailyPlan:
     def dead_letters(self) -> DataFrame:
         """Dead letters of each run date's snapshot, with ``date`` = run date."""
         dl = crm_dead_letters(self.validated.drop("reason"), self.error_timestamp)
-        return dl.join(self.date_snapshots, "snapshot_date").select(
+        return self._by_date(dl).select(
             "reason",
             "source_system",
             "raw_record",
@@ -211,14 +219,15 @@ def plan_daily(
 
     validated = validate_crm(crm)
     leads = one_lead_per_user(dedup_crm(normalize_crm(validated)))
-    leads_by_date = leads.join(date_snapshots, "snapshot_date")
-    touches = first_touch(analytics, by=["processing_date"])
-    enriched = enrich_leads(leads_by_date, touches, by=["processing_date"])
-    return DailyPlan(
+    plan = DailyPlan(
         analytics=analytics,
         date_snapshots=date_snapshots,
         validated=validated,
-        leads=classify(enriched, rules),
+        leads=leads,
         rules=rules,
         error_timestamp=error_timestamp if error_timestamp is not None else utc_timestamp_text(),
+        single_date=run_dates[0] if run_dates is not None and len(run_dates) == 1 else None,
     )
+    touches = first_touch(analytics, by=["processing_date"])
+    plan.leads = classify(enrich_leads(plan._by_date(leads), touches, by=["processing_date"]), rules)
+    return plan

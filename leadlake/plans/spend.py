@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.functions.text import campaign_key
 from leadlake.schemas import CAMPAIGN_SPEND_SCHEMA
+from leadlake.sinks import versioned
 
 SPEND_KEY = ["day", "ad_account_id", "campaign_name"]
 SPEND_COLUMNS = [f.name for f in CAMPAIGN_SPEND_SCHEMA.fields]
@@ -54,3 +55,20 @@ def campaign_cost_per_lead(spend: DataFrame, lead_campaigns: DataFrame) -> DataF
         "leads",
         F.when(F.col("leads") > 0, F.col("cost") / F.col("leads")).alias("cost_per_lead"),
     )
+
+
+SPEND_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CAMPAIGN_SPEND_SCHEMA.fields)
+
+
+def update_spend_table(spark: SparkSession, pulls: DataFrame, root: str) -> DataFrame:
+    """Upsert every pull not yet merged into the spend table at ``root``:
+    pulls are merged by their pull day, each day once, and a later pull
+    replaces the row of its (day, ad account, campaign)."""
+    done = versioned.merged_markers(spark, root)
+    version, table = versioned.current_version(spark, root, SPEND_SCHEMA)
+    pull_day = F.date_format("pulled_at", "yyyy-MM-dd")
+    pending = pulls if not done else pulls.where(pull_day > max(done))
+    days = sorted(r[0] for r in pending.select(pull_day.alias("d")).distinct().collect())
+    if not days:
+        return table if table is not None else latest_pulls(pulls.limit(0))
+    return versioned.commit(spark, upsert_spend(table, pending), root, version + 1, days)
