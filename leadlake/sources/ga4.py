@@ -87,12 +87,12 @@ def read_ga4_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     ``paths`` are leaf globs such as
     ``{root}/ga4/sessions/account_id={id}/date={d}/*.json``; the account and
     date come from the path, never from the payload.  Lines keep file order
-    through ``line_no``.
+    through ``line_no``; a blank line fails the parse like any malformed line.
     """
     text = spark.read.text(paths).select(
         F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path")
     )
-    return text.where(F.length(F.btrim("line")) > 0).select(
+    return text.select(
         F.regexp_extract("_path", r"account_id=([^/]+)/", 1).alias("account_id"),
         F.regexp_extract("_path", r"/ga4/([^/]+)/account_id=", 1).alias("report"),
         F.regexp_extract("_path", r"/date=([^/]+)/", 1).alias("dt"),
