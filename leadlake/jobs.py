@@ -517,6 +517,17 @@ def campaign_lead_funnel(spark: SparkSession, folder: str, run_date: str = DEFAU
     )
 
 
+def campaign_funnel_by_date(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET) -> DataFrame:
+    """Leads per run date, first-touch campaign and tier over every export
+    date of the span, planned as one job."""
+    leads = plan_daily(_inputs(spark, folder), None, rule_set).leads
+    t = F.col("lead_classification")
+    return leads.groupBy("processing_date", "campaign_name").agg(
+        F.count(F.lit(1)).alias("leads"),
+        *[F.count_if(t == name).alias(name.lower()) for name in TIERS],
+    )
+
+
 def campaign_spend_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert paid-media pulls into the spend table in two deliveries (pulls
     of March, then the rest) so each key keeps its latest figures."""

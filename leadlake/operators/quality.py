@@ -113,6 +113,16 @@ def prepare_leads(crm: DataFrame) -> DataFrame:
     return dedup_crm(normalize_crm(validate_crm(crm)))
 
 
+def prepare_crm(crm: DataFrame, error_timestamp: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Validate, normalize and deduplicate CRM lines of any snapshots.
+
+    Returns the clean leads (first valid row per snapshot and crm_id) and
+    the dead letters (validation rejects and later rows of a crm_id).
+    Persist ``crm`` first when both results are consumed.
+    """
+    return prepare_leads(crm), crm_dead_letters(crm, error_timestamp)
+
+
 def audit_flags(crm: DataFrame) -> DataFrame:
     """Every CRM line with the reason it leaves the lead set, if any.
 
@@ -150,5 +160,6 @@ __all__ = [
     "duplicate_envelope",
     "crm_dead_letters",
     "prepare_leads",
+    "prepare_crm",
     "audit_flags",
 ]

@@ -128,3 +128,16 @@ def test_conversion_model_ranks_later_conversions(spark, data_dir):
     neg = [r["p_convert"] for r in rows if r["y"] == 0]
     auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert auc >= 0.6
+
+
+def test_all_date_plans_agree_with_single_date_runs(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    day = jobs.DEFAULT_RUN_DATE
+    by_date = jobs.campaign_funnel_by_date(spark, folder).where(F.col("processing_date") == day).drop("processing_date")
+    assert sorted(map(tuple, by_date.collect()), key=str) == sorted(map(tuple, jobs.campaign_lead_funnel(spark, folder).collect()), key=str)
+    series = jobs.match_rate_by_date(spark, folder)
+    assert series.count() == 56
+    one = series.where(F.col("run_date") == day).drop("run_date").collect()
+    assert list(map(tuple, one)) == list(map(tuple, jobs.match_rate_alert(spark, folder).collect()))
+    first = series.where(F.col("run_date") == "2026-03-02").first()
+    assert first["total"] == 0 and first["match_rate"] is None and first["alert"] is False
