@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -51,6 +52,9 @@ def run_daily(
     warn when the match rate is below ``threshold``.  Rerunning a date
     replaces exactly that date."""
     plan = plan_daily(inputs, [run_date], rule_set)
+    # The day's parsed analytics feed both the output rows and first touch;
+    # keeping them avoids parsing every export line twice.
+    analytics = plan.analytics.persist(StorageLevel.MEMORY_AND_DISK)
     leads = plan.leads.persist()
     validated = plan.validated.persist()
     try:
@@ -80,6 +84,7 @@ def run_daily(
     finally:
         leads.unpersist()
         validated.unpersist()
+        analytics.unpersist()
 
     counters = {name: int(values.get(name) or 0) for name in COUNTER_NAMES}
     matched, unmatched = counters["join/crm_matched"], counters["join/crm_no_match"]
