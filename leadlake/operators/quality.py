@@ -40,19 +40,23 @@ def validate_crm(crm: DataFrame) -> DataFrame:
     return crm.withColumn("reason", reject_reason())
 
 
-def normalize_crm(validated: DataFrame) -> DataFrame:
-    """Valid lines as clean leads: stripped user id, typed score, crm_id,
-    status and date unchanged ('' for NULL), empty interest as NULL."""
-    return validated.where(F.col("reason").isNull()).select(
-        "snapshot_date",
-        "line_no",
+def clean_lead_columns() -> list[Column]:
+    """The six clean lead fields of a valid raw CRM line: stripped user id,
+    crm_id, status and date unchanged ('' for NULL), typed score and empty
+    interest as NULL."""
+    return [
         strip_ws("analytics_user_id").alias("analytics_user_id"),
         blank_to_empty("crm_id").alias("crm_id"),
         blank_to_empty("status").alias("status"),
         blank_to_empty("date").alias("date"),
         parse_score(F.col("lead_score")).alias("lead_score"),
         F.nullif(F.col("product_interest"), F.lit("")).alias("product_interest"),
-    )
+    ]
+
+
+def normalize_crm(validated: DataFrame) -> DataFrame:
+    """Valid lines as clean leads (see ``clean_lead_columns``)."""
+    return validated.where(F.col("reason").isNull()).select("snapshot_date", "line_no", *clean_lead_columns())
 
 
 def dedup_crm(clean: DataFrame) -> DataFrame:

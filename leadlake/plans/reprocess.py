@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.functions.text import strip_ws
-from leadlake.operators.quality import normalize_crm, validate_crm
+from leadlake.operators.quality import clean_lead_columns, reject_reason
 from leadlake.schemas import CLEAN_LEAD_FIELDS, CRM_CSV_SCHEMA, CRM_FIELDS, DUPLICATE_CRM_ID
 
 Repair = Callable[[DataFrame], DataFrame]
@@ -38,31 +38,26 @@ def reprocess_dead_letters(dead_letters: DataFrame, repair: Repair = lenient_who
 
     Output: every validation reject with its ``run_date`` folder, original
     ``reason`` and ``raw_record``, ``recovered`` and, for rows still failing,
-    ``new_reason``; recovered rows carry the clean lead fields.
+    ``new_reason``; recovered rows carry the clean lead fields.  Each row is
+    handled on its own, in one projection.
     """
     rejects = dead_letters.where(F.col("reason") != DUPLICATE_CRM_ID)
     raw = rejects.select(
-        F.col("date").alias("snapshot_date"),
-        F.monotonically_increasing_id().alias("line_no"),
+        F.col("date").alias("run_date"),
         F.col("reason").alias("old_reason"),
         "raw_record",
         F.from_json("raw_record", CRM_CSV_SCHEMA).alias("_raw"),
-    ).select("snapshot_date", "line_no", "old_reason", "raw_record", *[F.col("_raw")[c].alias(c) for c in CRM_FIELDS])
-    checked = validate_crm(repair(raw))
-    clean = normalize_crm(checked).select(
-        "snapshot_date", "line_no", *[F.col(c).alias(f"clean_{c}") for c in CLEAN_LEAD_FIELDS]
-    )
-    out = checked.select(
-        "snapshot_date", "line_no", "old_reason", "raw_record", F.col("reason").alias("new_reason")
-    ).join(clean, ["snapshot_date", "line_no"], "left")
-    return out.select(
-        F.col("snapshot_date").alias("run_date"),
+    ).select("run_date", "old_reason", "raw_record", *[F.col("_raw")[c].alias(c) for c in CRM_FIELDS])
+    checked = repair(raw).withColumn("new_reason", reject_reason())
+    recovered = F.col("new_reason").isNull()
+    return checked.select(
+        "run_date",
         F.col("old_reason").alias("reason"),
         "raw_record",
-        F.col("new_reason").isNull().alias("recovered"),
+        recovered.alias("recovered"),
         "new_reason",
-        *[F.col(f"clean_{c}").alias(c) for c in CLEAN_LEAD_FIELDS],
-    )
+        *[F.when(recovered, c) for c in clean_lead_columns()],
+    ).toDF("run_date", "reason", "raw_record", "recovered", "new_reason", *CLEAN_LEAD_FIELDS)
 
 
 def recovered_leads(reprocessed: DataFrame) -> DataFrame:
