@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from leadlake.schemas import CRM_SNAPSHOTS_SCHEMA, GA4_LINES_SCHEMA, ADOBE_SESSIONS_SCHEMA, TRACKED_ACCOUNTS_SCHEMA, RULES_SCHEMA, CAMPAIGN_SPEND_SCHEMA
 from leadlake.sources.tables import Inputs

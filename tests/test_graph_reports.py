@@ -1,6 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
 
 from leadlake.plans.approximate import approx_distinct_users_by_campaign, approx_sessions_percentiles, heavy_campaigns
 from leadlake.plans.history import lead_score_percentiles

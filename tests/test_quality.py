@@ -1,6 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
 
 from leadlake.operators import quality
 from tests.helpers import crm_rows, rows_of

@@ -1,7 +1,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from leadlake.plans import history as hist
 from leadlake.plans.daily import plan_daily

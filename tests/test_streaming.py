@@ -5,7 +5,6 @@ import json
 
 from leadlake.operators.attribution import first_touch
 from leadlake.plans.daily import build_analytics
-from leadlake.schemas import CRM_SNAPSHOTS_SCHEMA
 from leadlake.streaming import jobs as sj
 from tests.helpers import adobe_rows, crm_rows, ga4_rows, inputs
 
