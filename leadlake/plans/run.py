@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -58,14 +58,14 @@ def run_daily(
     leads = plan.leads.persist()
     validated = plan.validated.persist()
     try:
-        observed = Observation(f"analytics-{run_date}")
-        records = plan.records().observe(
-            observed,
+        write_leads_partition(plan.records(), leads_root, run_date)
+        write_dead_letters(plan.dead_letters(), dead_letter_root, run_date)
+
+        # All counters come from the frames kept above (one-row aggregates).
+        sources = analytics.agg(
             F.count_if(F.col("source_system") == "ga4").alias("ga4/records_processed"),
             F.count_if(F.col("source_system") == "adobe").alias("adobe/records_processed"),
         )
-        write_leads_partition(records, leads_root, run_date)
-        write_dead_letters(plan.dead_letters(), dead_letter_root, run_date)
 
         crm = validated.agg(
             F.count_if(F.col("reason").isNull()).alias("crm/records_processed"),
@@ -80,7 +80,7 @@ def run_daily(
             F.count_if(tier == NURTURING).alias("classify/nurturing"),
             F.count_if(tier == COLD).alias("classify/cold"),
         )
-        values = {**observed.get, **crm.crossJoin(lead_counts).first().asDict()}
+        values = {k: v for one_row in (sources, crm, lead_counts) for k, v in one_row.first().asDict().items()}
     finally:
         leads.unpersist()
         validated.unpersist()

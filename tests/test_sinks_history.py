@@ -99,3 +99,26 @@ def test_current_state_merge_is_idempotent(spark, scratch):
     twice = sorted(map(tuple, hist.update_current_state(spark, h, root).collect()))
     direct = sorted(map(tuple, hist.latest_state(h).collect()))
     assert once == twice == direct
+
+
+def test_run_daily_writes_both_outputs_and_reports(spark, scratch):
+    from leadlake.plans.run import run_daily
+
+    ga4 = ga4_rows(spark, [_line("a"), _line("a"), _line("")], dt="2026-04-13")
+    crm = crm_rows(spark, [
+        (1, "a", "c1", "converted", "", "1", "", ""),
+        (2, "b", "c2", "lead", "", "1", "", ""),
+        (3, "", "c3", "lead", "", "1", "", ""),
+        (4, "d", "c2", "lead", "", "1", "", ""),
+    ], snapshot="2026-04-13")
+    i = inputs(spark, ga4=ga4, crm=crm)
+    for _ in range(2):
+        result = run_daily(spark, i, "2026-04-13", f"{scratch}/leads", f"{scratch}/dl")
+    assert result.counters == {
+        "ga4/records_processed": 3, "adobe/records_processed": 0, "crm/records_processed": 3,
+        "crm/records_discarded": 1, "join/crm_matched": 1, "join/crm_no_match": 1,
+        "classify/converted": 1, "classify/qualified": 0, "classify/nurturing": 0, "classify/cold": 1,
+    }
+    assert result.match_rate == 0.5 and result.alert
+    assert read_leads_table(spark, f"{scratch}/leads").count() == 5
+    assert rows_of(read_dead_letters(spark, f"{scratch}/dl"), "reason") == [("duplicate_crm_id",), ("missing_analytics_user_id",)]
