@@ -145,3 +145,42 @@ UNION ALL SELECT 'classify/qualified', (SELECT count(*) FROM l WHERE tier = 'QUA
 UNION ALL SELECT 'classify/nurturing', (SELECT count(*) FROM l WHERE tier = 'NURTURING')
 UNION ALL SELECT 'classify/cold', (SELECT count(*) FROM l WHERE tier = 'COLD')
 """
+
+CLEAN_LEADS_FIRST_PER_CRM_ID = f"""
+SELECT * FROM ({CLEAN_LEADS})
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, crm_id ORDER BY line_no) = 1
+"""
+
+PREPARED_LEADS_OF_LATEST_SNAPSHOT = f"""
+SELECT analytics_user_id, crm_id, status, date, lead_score, product_interest
+FROM ({CLEAN_LEADS_FIRST_PER_CRM_ID})
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM crm_snapshots)
+"""
+
+CLASSIFIED_LEADS = f"""
+SELECT l.snapshot_date, l.crm_id, l.status, l.lead_score, {_TIER} AS lead_classification
+FROM ({ONE_LEAD_PER_USER}) l, (SELECT * FROM lead_rules WHERE rule_set = 'default') r
+"""
+
+ENRICHED_LEADS_FOR_DAY = f"""
+SELECT crm_id, analytics_user_id, status, date, lead_score, product_interest, campaign_name FROM ({_DAY_LEADS})
+"""
+
+LEAD_MATCH_FOR_DAY = f"""
+SELECT crm_id, analytics_user_id, matched FROM ({_DAY_LEADS})
+"""
+
+MATCH_RATE_FOR_DAY = f"""
+SELECT matched, total,
+  CASE WHEN total > 0 THEN matched / total END AS match_rate,
+  total > 0 AND matched / total < 0.70 AS alert
+FROM (SELECT count(*) FILTER (WHERE matched) AS matched, count(*) AS total FROM ({_DAY_LEADS}))
+"""
+
+UNIFIED_ANALYTICS_FOR_DAY = f"""
+SELECT analytics_user_id, date, '' AS crm_id, '' AS status, CAST(0 AS BIGINT) AS lead_score,
+  CAST(NULL AS VARCHAR) AS product_interest, campaign_name, account_id, account_name, source_medium, sessions,
+  CAST(0 AS BIGINT) AS conversions, CAST(0.0 AS DOUBLE) AS total_revenue, source_system,
+  '' AS lead_classification, DATE '{RUN_DATE}' AS processing_date, '' AS pipeline_run_id
+FROM ({ANALYTICS_FOR_DAY})
+"""

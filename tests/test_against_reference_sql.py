@@ -16,6 +16,14 @@ CASES = [
     ("first_touch", daily_sql.FIRST_TOUCH_FOR_DAY, jobs.first_touch_for_day),
     ("daily_records", daily_sql.DAILY_RECORDS, jobs.stamped_records_for_day),
     ("run_counters", daily_sql.RUN_COUNTERS, jobs.run_counters),
+    ("normalize_crm", daily_sql.CLEAN_LEADS, jobs.crm_clean_rows),
+    ("dedup_crm", daily_sql.CLEAN_LEADS_FIRST_PER_CRM_ID, jobs.crm_first_per_crm_id),
+    ("prepare_crm", daily_sql.PREPARED_LEADS_OF_LATEST_SNAPSHOT, jobs.prepare_crm_latest),
+    ("classify_leads", daily_sql.CLASSIFIED_LEADS, jobs.classified_leads),
+    ("enrich_leads", daily_sql.ENRICHED_LEADS_FOR_DAY, jobs.enriched_leads_for_day),
+    ("lead_match_status", daily_sql.LEAD_MATCH_FOR_DAY, jobs.lead_match_for_day),
+    ("match_rate_alert", daily_sql.MATCH_RATE_FOR_DAY, jobs.match_rate_alert),
+    ("build_analytics", daily_sql.UNIFIED_ANALYTICS_FOR_DAY, jobs.analytics_for_day),
 ]
 
 
