@@ -1,4 +1,4 @@
-"""DuckDB statements of what the daily job computes, used to test it.
+"""DuckDB statements of what the daily job and its reports compute, used to test them.
 
 Each constant is a query over the input tables registered as views under
 their own names (``ga4_lines``, ``adobe_sessions``, ``crm_snapshots``,
@@ -54,16 +54,20 @@ QUALIFY row_number() OVER (PARTITION BY snapshot_date, analytics_user_id ORDER B
 
 _MONTHS = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
 
-ANALYTICS_FOR_DAY = f"""
+
+def _analytics(dt_filter: str) -> str:
+    """Unified analytics columns (plus ``processing_date``) of listed
+    accounts' 'sessions' rows whose export date passes ``dt_filter``."""
+    return f"""
 WITH listed AS (SELECT account_id FROM tracked_accounts WHERE listed),
 ga4 AS (
   SELECT dt, CAST(line AS JSON) AS j FROM ga4_lines
-  WHERE report = 'sessions' AND dt = '{RUN_DATE}' AND account_id IN (SELECT account_id FROM listed)
+  WHERE report = 'sessions' AND {dt_filter} AND account_id IN (SELECT account_id FROM listed)
 ),
 adobe AS (
   SELECT *, regexp_extract(date, '^([A-Za-z]{{3}}) +([0-9]{{1,2}}), +([0-9]{{4}})$', ['m', 'd', 'y']) AS p
   FROM adobe_sessions
-  WHERE report = 'sessions' AND dt = '{RUN_DATE}' AND account_id IN (SELECT account_id FROM listed)
+  WHERE report = 'sessions' AND {dt_filter} AND account_id IN (SELECT account_id FROM listed)
 ),
 adobe_dates AS (
   SELECT *, list_position({_MONTHS}, lower(p.m)) AS mon, try_cast(p.d AS INT) AS dd, try_cast(p.y AS INT) AS yy FROM adobe
@@ -75,17 +79,25 @@ SELECT coalesce(json_extract_string(j, '$.custom_dimension_user_id'), '') AS ana
   json_extract_string(j, '$.property_name') AS account_name,
   CASE WHEN json_exists(j, '$.source_medium') THEN json_extract_string(j, '$.source_medium') ELSE '' END AS source_medium,
   CASE WHEN json_exists(j, '$.sessions') THEN CAST(json_extract(j, '$.sessions') AS BIGINT) ELSE 0 END AS sessions,
-  'ga4' AS source_system
+  'ga4' AS source_system, CAST(dt AS DATE) AS processing_date
 FROM ga4
 UNION ALL
 SELECT coalesce(custom_user_id, '') AS analytics_user_id,
   CASE WHEN mon IS NOT NULL AND mon > 0 AND dd BETWEEN 1 AND day(last_day(make_date(yy, mon, 1)))
        THEN strftime(make_date(yy, mon, dd), '%Y-%m-%d') ELSE '' END AS date,
   campaign AS campaign_name, report_suite_id AS account_id, account_name,
-  marketing_channel AS source_medium, visits AS sessions, 'adobe' AS source_system
+  marketing_channel AS source_medium, visits AS sessions, 'adobe' AS source_system, CAST(dt AS DATE) AS processing_date
 FROM adobe_dates
 """
 
+
+ANALYTICS_FOR_DAY = f"""
+SELECT analytics_user_id, date, campaign_name, account_id, account_name, source_medium, sessions, source_system
+FROM ({_analytics(f"dt = '{RUN_DATE}'")})
+"""
+
+ANALYTICS_ALL_DATES = _analytics("TRUE")
+
 FIRST_TOUCH_FOR_DAY = f"""
 WITH a AS ({ANALYTICS_FOR_DAY}),
 ids AS (SELECT analytics_user_id, count(*) AS touches FROM a WHERE analytics_user_id <> '' GROUP BY 1),
@@ -184,3 +196,76 @@ SELECT analytics_user_id, date, '' AS crm_id, '' AS status, CAST(0 AS BIGINT) AS
   '' AS lead_classification, DATE '{RUN_DATE}' AS processing_date, '' AS pipeline_run_id
 FROM ({ANALYTICS_FOR_DAY})
 """
+
+_UNIFIED_SELECT = """
+SELECT analytics_user_id, date, '' AS crm_id, '' AS status, CAST(0 AS BIGINT) AS lead_score,
+  CAST(NULL AS VARCHAR) AS product_interest, campaign_name, account_id, account_name, source_medium, sessions,
+  CAST(0 AS BIGINT) AS conversions, CAST(0.0 AS DOUBLE) AS total_revenue, source_system,
+  '' AS lead_classification, processing_date, '' AS pipeline_run_id
+"""
+
+UNIFIED_ANALYTICS_ALL_DATES = f"{_UNIFIED_SELECT} FROM ({ANALYTICS_ALL_DATES})"
+
+FIRST_TOUCH_ALL_DATES = f"""
+WITH a AS ({ANALYTICS_ALL_DATES}),
+ids AS (SELECT analytics_user_id, count(*) AS touches, min(processing_date) AS first_dt FROM a WHERE analytics_user_id <> '' GROUP BY 1),
+firsts AS (
+  SELECT analytics_user_id, date AS first_touch_date, campaign_name FROM a
+  WHERE analytics_user_id <> '' AND date IS NOT NULL AND date <> '' AND campaign_name IS NOT NULL AND campaign_name <> ''
+  QUALIFY row_number() OVER (PARTITION BY analytics_user_id ORDER BY date COLLATE "C", campaign_name COLLATE "C") = 1
+)
+SELECT ids.analytics_user_id, firsts.first_touch_date, firsts.campaign_name, ids.touches, ids.first_dt
+FROM ids LEFT JOIN firsts USING (analytics_user_id)
+"""
+
+SESSIONS_BY_CHANNEL_DAILY = f"""
+SELECT processing_date, source_system, source_medium, count(*) AS rows, coalesce(sum(sessions), 0) AS sessions,
+  count(*) FILTER (WHERE sessions IS NULL) AS null_sessions,
+  count(DISTINCT analytics_user_id) FILTER (WHERE analytics_user_id <> '') AS users
+FROM ({ANALYTICS_ALL_DATES}) GROUP BY 1, 2, 3
+"""
+
+CROSS_SOURCE_USERS = f"""
+SELECT analytics_user_id, count(*) FILTER (WHERE source_system = 'ga4') AS ga4_rows,
+  count(*) FILTER (WHERE source_system = 'adobe') AS adobe_rows, min(processing_date) AS first_dt
+FROM ({ANALYTICS_ALL_DATES}) WHERE analytics_user_id <> '' GROUP BY 1
+HAVING count(*) FILTER (WHERE source_system = 'ga4') > 0 AND count(*) FILTER (WHERE source_system = 'adobe') > 0
+"""
+
+LATE_ARRIVING_SESSIONS = f"""
+SELECT source_system, CAST(processing_date - CAST(date AS DATE) AS INT) AS lag_days, count(*) AS rows,
+  coalesce(sum(sessions), 0) AS sessions
+FROM ({ANALYTICS_ALL_DATES})
+WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TOP_CAMPAIGNS_BY_ACCOUNT = f"""
+SELECT account_id, CAST(rank AS INT) AS rank, campaign_name, sessions FROM (
+  SELECT account_id, campaign_name, sum(coalesce(sessions, 0)) AS sessions,
+    row_number() OVER (PARTITION BY account_id ORDER BY sum(coalesce(sessions, 0)) DESC, campaign_name COLLATE "C") AS rank
+  FROM ({ANALYTICS_ALL_DATES})
+  WHERE account_id IS NOT NULL AND campaign_name IS NOT NULL AND campaign_name <> ''
+  GROUP BY 1, 2
+) WHERE rank <= 5
+"""
+
+SESSIONS_ROLLUP = f"""
+SELECT CAST(3 - grouping(source_system) - grouping(account_id) - grouping(source_medium) AS INT) AS level,
+  source_system, account_id, source_medium, count(*) AS rows, coalesce(sum(sessions), 0) AS sessions
+FROM ({ANALYTICS_ALL_DATES})
+GROUP BY ROLLUP (source_system, account_id, source_medium)
+"""
+
+DEAD_LETTER_REASONS_BY_SNAPSHOT = f"""
+WITH v AS ({CRM_VALIDATION}),
+ranked AS (
+  SELECT snapshot_date, row_number() OVER (PARTITION BY snapshot_date, crm_id ORDER BY line_no) AS k FROM ({CLEAN_LEADS})
+),
+snaps AS (SELECT DISTINCT snapshot_date FROM crm_snapshots)
+SELECT s.snapshot_date, r.reason,
+  CASE WHEN r.reason = 'duplicate_crm_id'
+       THEN (SELECT count(*) FROM ranked WHERE ranked.snapshot_date = s.snapshot_date AND k > 1)
+       ELSE (SELECT count(*) FROM v WHERE v.snapshot_date = s.snapshot_date AND v.reason = r.reason) END AS records
+FROM snaps s, (VALUES ('missing_analytics_user_id'), ('invalid_lead_score'), ('duplicate_crm_id')) r(reason)
+"""

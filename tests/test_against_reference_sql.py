@@ -24,6 +24,14 @@ CASES = [
     ("lead_match_status", daily_sql.LEAD_MATCH_FOR_DAY, jobs.lead_match_for_day),
     ("match_rate_alert", daily_sql.MATCH_RATE_FOR_DAY, jobs.match_rate_alert),
     ("build_analytics", daily_sql.UNIFIED_ANALYTICS_FOR_DAY, jobs.analytics_for_day),
+    ("union_analytics", daily_sql.UNIFIED_ANALYTICS_ALL_DATES, jobs.analytics_all_dates),
+    ("first_touch_history", daily_sql.FIRST_TOUCH_ALL_DATES, jobs.first_touch_all_dates),
+    ("sessions_by_channel_daily", daily_sql.SESSIONS_BY_CHANNEL_DAILY, jobs.sessions_by_channel_daily),
+    ("cross_source_users", daily_sql.CROSS_SOURCE_USERS, jobs.cross_source_users),
+    ("late_arriving_sessions", daily_sql.LATE_ARRIVING_SESSIONS, jobs.late_arriving_sessions),
+    ("top_campaigns_by_account", daily_sql.TOP_CAMPAIGNS_BY_ACCOUNT, jobs.top_campaigns_by_account),
+    ("sessions_rollup", daily_sql.SESSIONS_ROLLUP, jobs.sessions_rollup),
+    ("dead_letter_reasons_by_snapshot", daily_sql.DEAD_LETTER_REASONS_BY_SNAPSHOT, jobs.dead_letter_reasons_by_snapshot),
 ]
 
 
