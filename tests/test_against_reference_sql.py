@@ -7,9 +7,9 @@ import duckdb
 import pytest
 
 from leadlake import jobs
-from leadlake.plans import daily_sql
+from leadlake.plans import daily_sql, history_sql
 
-TABLES = ["ga4_lines", "adobe_sessions", "crm_snapshots", "lead_rules", "tracked_accounts"]
+TABLES = ["ga4_lines", "adobe_sessions", "crm_snapshots", "lead_rules", "tracked_accounts", "campaign_spend"]
 CASES = [
     ("validate_crm", daily_sql.CRM_VALIDATION, jobs.crm_validation),
     ("one_lead_per_user", daily_sql.ONE_LEAD_PER_USER, jobs.crm_one_lead_per_user),
@@ -32,6 +32,17 @@ CASES = [
     ("top_campaigns_by_account", daily_sql.TOP_CAMPAIGNS_BY_ACCOUNT, jobs.top_campaigns_by_account),
     ("sessions_rollup", daily_sql.SESSIONS_ROLLUP, jobs.sessions_rollup),
     ("dead_letter_reasons_by_snapshot", daily_sql.DEAD_LETTER_REASONS_BY_SNAPSHOT, jobs.dead_letter_reasons_by_snapshot),
+    ("crm_history", history_sql.CRM_HISTORY, jobs.crm_history_table),
+    ("new_leads_per_snapshot", history_sql.NEW_LEADS_PER_SNAPSHOT, jobs.new_leads_per_snapshot),
+    ("lead_status_transitions", history_sql.LEAD_STATUS_TRANSITIONS, jobs.lead_status_transitions),
+    ("leads_current_state", history_sql.LEADS_CURRENT_STATE, jobs.leads_current_state),
+    ("lead_scd2_history", history_sql.LEAD_SCD2_HISTORY, jobs.lead_scd2_history),
+    ("classification_by_snapshot", history_sql.CLASSIFICATION_BY_SNAPSHOT, jobs.classification_by_snapshot),
+    ("lead_score_percentiles", history_sql.LEAD_SCORE_PERCENTILES, jobs.lead_score_percentiles),
+    ("crm_audit_flags", history_sql.CRM_AUDIT_FLAGS, jobs.crm_audit),
+    ("campaign_spend_latest", history_sql.CAMPAIGN_SPEND_LATEST, jobs.campaign_spend_latest),
+    ("duplicate_export_lines", history_sql.DUPLICATE_EXPORT_LINES, jobs.duplicate_export_lines),
+    ("account_traffic_quality", history_sql.ACCOUNT_TRAFFIC_QUALITY, jobs.account_traffic_quality),
 ]
 
 
