@@ -55,19 +55,22 @@ QUALIFY row_number() OVER (PARTITION BY snapshot_date, analytics_user_id ORDER B
 _MONTHS = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
 
 
-def _analytics(dt_filter: str) -> str:
-    """Unified analytics columns (plus ``processing_date``) of listed
-    accounts' 'sessions' rows whose export date passes ``dt_filter``."""
+_LISTED = "account_id IN (SELECT account_id FROM tracked_accounts WHERE listed)"
+
+
+def _analytics(dt_filter: str, account_filter: str = _LISTED) -> str:
+    """Unified analytics columns (plus ``processing_date``) of 'sessions'
+    rows whose export date passes ``dt_filter`` and whose account passes
+    ``account_filter`` (listed accounts by default)."""
     return f"""
-WITH listed AS (SELECT account_id FROM tracked_accounts WHERE listed),
-ga4 AS (
+WITH ga4 AS (
   SELECT dt, CAST(line AS JSON) AS j FROM ga4_lines
-  WHERE report = 'sessions' AND {dt_filter} AND account_id IN (SELECT account_id FROM listed)
+  WHERE report = 'sessions' AND {dt_filter} AND {account_filter}
 ),
 adobe AS (
   SELECT *, regexp_extract(date, '^([A-Za-z]{{3}}) +([0-9]{{1,2}}), +([0-9]{{4}})$', ['m', 'd', 'y']) AS p
   FROM adobe_sessions
-  WHERE report = 'sessions' AND {dt_filter} AND account_id IN (SELECT account_id FROM listed)
+  WHERE report = 'sessions' AND {dt_filter} AND {account_filter}
 ),
 adobe_dates AS (
   SELECT *, list_position({_MONTHS}, lower(p.m)) AS mon, try_cast(p.d AS INT) AS dd, try_cast(p.y AS INT) AS yy FROM adobe
@@ -269,3 +272,103 @@ SELECT s.snapshot_date, r.reason,
        ELSE (SELECT count(*) FROM v WHERE v.snapshot_date = s.snapshot_date AND v.reason = r.reason) END AS records
 FROM snaps s, (VALUES ('missing_analytics_user_id'), ('invalid_lead_score'), ('duplicate_crm_id')) r(reason)
 """
+
+# ---- scans and per-source normalization (every account and date) ----------
+
+SCAN_GA4 = """
+SELECT account_id, dt, file_name, line_no,
+  json_extract_string(j, '$.property_id') AS property_id,
+  json_extract_string(j, '$.property_name') AS property_name,
+  json_extract_string(j, '$.date') AS date,
+  json_extract_string(j, '$.custom_dimension_user_id') AS custom_dimension_user_id,
+  json_extract_string(j, '$.source_medium') AS source_medium,
+  json_extract_string(j, '$.campaign_name') AS campaign_name,
+  CAST(json_extract(j, '$.sessions') AS BIGINT) AS sessions,
+  list_filter(['property_id', 'property_name', 'date', 'custom_dimension_user_id', 'source_medium', 'campaign_name', 'sessions'],
+              lambda k: NOT json_exists(j, '$.' || k)) AS absent_keys
+FROM (SELECT *, CAST(line AS JSON) AS j FROM ga4_lines WHERE report = 'sessions')
+"""
+
+SCAN_ADOBE = """
+SELECT account_id, dt, file_name, row_no, report_suite_id, account_name, date, custom_user_id, marketing_channel, campaign, visits
+FROM adobe_sessions WHERE report = 'sessions'
+"""
+
+SCAN_CRM_LATEST = """
+SELECT line_no, analytics_user_id, crm_id, status, date, lead_score, last_interaction_days, product_interest
+FROM crm_snapshots WHERE snapshot_date = (SELECT max(snapshot_date) FROM crm_snapshots)
+"""
+
+SCAN_RULES_DEFAULT = """
+SELECT rule_set, converted_statuses, qualified_statuses, qualified_lead_score_threshold, nurturing_statuses
+FROM lead_rules WHERE rule_set = 'default'
+"""
+
+SCAN_ACCOUNT_PARTITIONS = f"""
+SELECT 'ga4' AS source_system, account_id, file_name, count(*) AS rows FROM ga4_lines
+WHERE report = 'sessions' AND dt = '{RUN_DATE}' AND account_id IN (SELECT account_id FROM tracked_accounts WHERE listed)
+GROUP BY 2, 3
+UNION ALL
+SELECT 'adobe', account_id, file_name, count(*) FROM adobe_sessions
+WHERE report = 'sessions' AND dt = '{RUN_DATE}' AND account_id IN (SELECT account_id FROM tracked_accounts WHERE listed)
+GROUP BY 2, 3
+"""
+
+NORMALIZED_GA4 = f"""
+{_UNIFIED_SELECT} FROM ({_analytics("TRUE", "TRUE")}) WHERE source_system = 'ga4'
+"""
+
+NORMALIZED_ADOBE = f"""
+{_UNIFIED_SELECT} FROM ({_analytics("TRUE", "TRUE")}) WHERE source_system = 'adobe'
+"""
+
+UNSTAMPED_RECORDS_FOR_DAY = f"""
+SELECT * REPLACE (CAST(NULL AS DATE) AS processing_date) FROM ({DAILY_RECORDS})
+"""
+
+CONFORMED_LEADS_FOR_DAY = f"""
+SELECT analytics_user_id, date, crm_id, status, lead_score, product_interest, campaign_name,
+  '' AS account_id, '' AS account_name, '' AS source_medium, CAST(0 AS BIGINT) AS sessions,
+  CAST(0 AS BIGINT) AS conversions, CAST(0.0 AS DOUBLE) AS total_revenue, 'crm' AS source_system,
+  '' AS lead_classification, CAST(NULL AS DATE) AS processing_date, '' AS pipeline_run_id
+FROM ({_DAY_LEADS})
+"""
+
+CAMPAIGN_LEAD_FUNNEL_FOR_DAY = f"""
+SELECT campaign_name, count(*) AS leads,
+  count(*) FILTER (WHERE lead_classification = 'CONVERTED') AS converted,
+  count(*) FILTER (WHERE lead_classification = 'QUALIFIED') AS qualified,
+  count(*) FILTER (WHERE lead_classification = 'NURTURING') AS nurturing,
+  count(*) FILTER (WHERE lead_classification = 'COLD') AS cold
+FROM ({DAILY_RECORDS}) WHERE source_system = 'crm' GROUP BY 1
+"""
+
+def _tier_under(rule_set: str, alias: str) -> str:
+    return f"""
+(SELECT CASE WHEN list_contains(r.converted_statuses, l.status) THEN 'CONVERTED'
+     WHEN list_contains(r.qualified_statuses, l.status) AND l.lead_score >= r.qualified_lead_score_threshold THEN 'QUALIFIED'
+     WHEN list_contains(r.nurturing_statuses, l.status) THEN 'NURTURING'
+     ELSE 'COLD' END FROM lead_rules r WHERE r.rule_set = '{rule_set}') AS {alias}"""
+
+
+RULE_SET_COMPARISON = f"""
+SELECT tier_a, tier_b, count(*) AS leads FROM (
+  SELECT {_tier_under("default", "tier_a")}, {_tier_under("strict", "tier_b")}
+  FROM ({ONE_LEAD_PER_USER}) l WHERE l.snapshot_date = (SELECT max(snapshot_date) FROM crm_snapshots)
+) GROUP BY 1, 2
+"""
+
+ENRICHED_LEADS_HISTORY_FOR_DAY = f"""
+WITH a AS (SELECT * FROM ({ANALYTICS_ALL_DATES}) WHERE processing_date <= DATE '{RUN_DATE}' AND analytics_user_id <> ''),
+seen AS (SELECT DISTINCT analytics_user_id FROM a),
+firsts AS (
+  SELECT analytics_user_id, date AS first_touch_date, campaign_name FROM a
+  WHERE date IS NOT NULL AND date <> '' AND campaign_name IS NOT NULL AND campaign_name <> ''
+  QUALIFY row_number() OVER (PARTITION BY analytics_user_id ORDER BY date COLLATE "C", campaign_name COLLATE "C") = 1
+)
+SELECT l.crm_id, l.analytics_user_id, f.first_touch_date, f.campaign_name, s.analytics_user_id IS NOT NULL AS matched
+FROM ({ONE_LEAD_PER_USER}) l
+LEFT JOIN firsts f USING (analytics_user_id)
+LEFT JOIN seen s USING (analytics_user_id)
+WHERE l.snapshot_date = (SELECT max(snapshot_date) FROM crm_snapshots WHERE snapshot_date <= '{RUN_DATE}')
+"""

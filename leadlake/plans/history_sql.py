@@ -5,7 +5,7 @@ route from the Spark jobs' aggregations."""
 
 from __future__ import annotations
 
-from leadlake.plans.daily_sql import _MONTHS, CLEAN_LEADS, CRM_VALIDATION, ONE_LEAD_PER_USER
+from leadlake.plans.daily_sql import _MONTHS, CLEAN_LEADS, CRM_VALIDATION, FIRST_TOUCH_ALL_DATES, ONE_LEAD_PER_USER
 
 CRM_HISTORY = f"""
 SELECT snapshot_date, analytics_user_id, crm_id, status, date, lead_score, product_interest FROM ({CLEAN_LEADS})
@@ -160,3 +160,22 @@ SELECT source_system, account_id, dt, count(*) AS rows, count(*) FILTER (WHERE u
   count(*) FILTER (WHERE visit < CAST(dt AS DATE)) AS late
 FROM dated GROUP BY 1, 2, 3
 """
+
+_WS_KEY = r"lower(regexp_replace(campaign_name, '^[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f}\x{85}\p{Z}]+|[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g'))"
+
+CAMPAIGN_COST_PER_LEAD = f"""
+WITH spend AS ({CAMPAIGN_SPEND_LATEST}),
+costs AS (
+  SELECT {_WS_KEY} AS campaign_key, currency, CAST(sum(cost_micros) AS DOUBLE) / 1000000 AS cost, sum(clicks) AS clicks
+  FROM spend GROUP BY 1, 2
+),
+leads AS (
+  SELECT {_WS_KEY} AS campaign_key, count(*) AS leads
+  FROM (SELECT f.campaign_name FROM ({ONE_LEAD_PER_USER}) l JOIN ({FIRST_TOUCH_ALL_DATES}) f USING (analytics_user_id)
+        WHERE l.snapshot_date = (SELECT max(snapshot_date) FROM crm_snapshots) AND f.campaign_name IS NOT NULL)
+  GROUP BY 1
+)
+SELECT c.campaign_key, c.currency, c.cost, CAST(c.clicks AS BIGINT) AS clicks, coalesce(l.leads, 0) AS leads,
+  CASE WHEN coalesce(l.leads, 0) > 0 THEN c.cost / l.leads END AS cost_per_lead
+FROM costs c LEFT JOIN leads l USING (campaign_key)
+"""

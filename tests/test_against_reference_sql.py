@@ -43,11 +43,32 @@ CASES = [
     ("campaign_spend_latest", history_sql.CAMPAIGN_SPEND_LATEST, jobs.campaign_spend_latest),
     ("duplicate_export_lines", history_sql.DUPLICATE_EXPORT_LINES, jobs.duplicate_export_lines),
     ("account_traffic_quality", history_sql.ACCOUNT_TRAFFIC_QUALITY, jobs.account_traffic_quality),
+    ("campaign_cost_per_lead", history_sql.CAMPAIGN_COST_PER_LEAD, jobs.campaign_cost_per_lead_latest),
+    ("scan_ga4", daily_sql.SCAN_GA4, jobs.scan_ga4),
+    ("scan_adobe", daily_sql.SCAN_ADOBE, jobs.scan_adobe),
+    ("scan_crm", daily_sql.SCAN_CRM_LATEST, jobs.scan_crm_latest),
+    ("scan_rules", daily_sql.SCAN_RULES_DEFAULT, jobs.scan_rules),
+    ("scan_account_partitions", daily_sql.SCAN_ACCOUNT_PARTITIONS, jobs.scan_account_partitions),
+    ("normalize_ga4", daily_sql.NORMALIZED_GA4, jobs.normalize_ga4_lines),
+    ("normalize_adobe", daily_sql.NORMALIZED_ADOBE, jobs.normalize_adobe_rows),
+    ("union_all_records", daily_sql.UNSTAMPED_RECORDS_FOR_DAY, jobs.unstamped_records_for_day),
+    ("conform_record", daily_sql.CONFORMED_LEADS_FOR_DAY, jobs.conformed_leads_for_day),
+    ("campaign_lead_funnel", daily_sql.CAMPAIGN_LEAD_FUNNEL_FOR_DAY, jobs.campaign_lead_funnel),
+    ("rule_set_comparison", daily_sql.RULE_SET_COMPARISON, jobs.rule_set_comparison),
+    ("enrich_leads_history", daily_sql.ENRICHED_LEADS_HISTORY_FOR_DAY, jobs.enriched_leads_history),
 ]
 
 
+def _value(v):
+    if isinstance(v, float):
+        return round(v, 9)
+    if isinstance(v, list):
+        return tuple(v)
+    return v
+
+
 def _bag(rows):
-    return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
+    return Counter(tuple(_value(v) for v in r) for r in rows)
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
