@@ -136,7 +136,7 @@ SNAPSHOT_STATE_DELAY = "1 day"
 
 def crm_line_counts(crm: DataFrame) -> DataFrame:
     """Streaming counts per (snapshot, reject reason) and, for valid lines,
-    per (snapshot, crm_id).  The per-crm_id counts are the state that judges
+    per (snapshot, crm_id).  The per-crm_id counts are the state that decides
     duplicates; a snapshot's state is dropped once a snapshot more than
     ``SNAPSHOT_STATE_DELAY`` newer has arrived."""
     validated = validate_crm(crm).withColumn("snapshot_ts", F.to_timestamp("snapshot_date"))
