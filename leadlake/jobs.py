@@ -178,8 +178,10 @@ def classified_leads(spark: SparkSession, folder: str, rule_set: str = DEFAULT_R
 
 
 def _day_leads(i: Inputs, run_date: str) -> DataFrame:
+    """Leads of the newest snapshot on or before ``run_date``; none when
+    every snapshot is later."""
     snapshot = snapshot_on_or_before(i.crm_snapshots, run_date)
-    rows = scan_crm(i.crm_snapshots, snapshot)
+    rows = i.crm_snapshots.where(F.col("snapshot_date") == F.lit(snapshot).cast("string"))
     return quality.one_lead_per_user(quality.prepare_leads(rows))
 
 
