@@ -140,14 +140,3 @@ def backfill(
         ).parquet(progress_root)
         result.finished.extend(batch)
     return result
-
-
-def write_dates(inputs: Inputs, run_dates: list[str] | None, leads_root: str | None, dead_letter_root: str | None,
-                rule_set: str = "default") -> DataFrame:
-    """Plan the given dates in one job and write whichever outputs are named."""
-    plan = plan_daily(inputs, run_dates, rule_set)
-    if leads_root:
-        write_leads_partitions(plan.records(), leads_root)
-    if dead_letter_root:
-        write_dead_letter_dates(plan.dead_letters(), dead_letter_root)
-    return plan.records()
