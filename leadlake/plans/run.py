@@ -98,11 +98,23 @@ def run_daily(
     return RunResult(run_date, counters, matched, total, rate, alert)
 
 
-def _finished_dates(spark: SparkSession, progress_root: str) -> set[str]:
+PROGRESS_SCHEMA = "run_date string, state string, at string"
+
+
+def _progress(spark: SparkSession, progress_root: str) -> tuple[set[str], set[str]]:
+    """Dates whose batch started and dates whose batch finished."""
     try:
-        return {r[0] for r in spark.read.schema("run_date string, finished_at string").parquet(progress_root).collect()}
+        rows = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_root).collect()
     except AnalysisException:
-        return set()
+        return set(), set()
+    started = {r["run_date"] for r in rows if r["state"] == "started"}
+    finished = {r["run_date"] for r in rows if r["state"] == "finished"}
+    return started, finished
+
+
+def _log(spark: SparkSession, progress_root: str, dates: list[str], state: str) -> None:
+    stamp = datetime.now(timezone.utc).isoformat()
+    spark.createDataFrame([(d, state, stamp) for d in dates], PROGRESS_SCHEMA).write.mode("append").parquet(progress_root)
 
 
 def backfill(
@@ -119,24 +131,26 @@ def backfill(
     dates per Spark job.
 
     Each job replaces the partitions and dead-letter folders of its dates
-    only; its dates are recorded in ``progress_root`` after both writes
-    commit.  A restarted backfill skips recorded dates and redoes the rest,
-    so no date is lost or doubled, and a date is never mixed with rows of an
-    earlier attempt.
+    only.  Its dates are logged in ``progress_root`` as started before the
+    writes and as finished after both commit.  A restarted backfill skips
+    finished dates and first empties the folders of dates that started but
+    never finished, so no date is lost or doubled and a date never mixes
+    rows of two attempts, even when it now has no rows at all.
     """
     if run_dates is None:
         run_dates = sorted(r[0] for r in span_dates(inputs).collect())
-    done = _finished_dates(spark, progress_root)
+    started, done = _progress(spark, progress_root)
     pending = [d for d in run_dates if d not in done]
     result = BackfillResult(leads_root, dead_letter_root, skipped=[d for d in run_dates if d in done])
     for start in range(0, len(pending), dates_per_job):
         batch = pending[start : start + dates_per_job]
         plan = plan_daily(inputs, batch, rule_set)
+        for d in sorted(started.intersection(batch)):
+            write_leads_partition(plan.records().limit(0), leads_root, d)
+            write_dead_letters(plan.dead_letters().limit(0), dead_letter_root, d)
+        _log(spark, progress_root, batch, "started")
         write_leads_partitions(plan.records(), leads_root)
         write_dead_letter_dates(plan.dead_letters(), dead_letter_root)
-        stamp = datetime.now(timezone.utc).isoformat()
-        spark.createDataFrame([(d, stamp) for d in batch], "run_date string, finished_at string").write.mode(
-            "append"
-        ).parquet(progress_root)
+        _log(spark, progress_root, batch, "finished")
         result.finished.extend(batch)
     return result

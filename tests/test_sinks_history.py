@@ -122,3 +122,20 @@ def test_run_daily_writes_both_outputs_and_reports(spark, scratch):
     assert result.match_rate == 0.5 and result.alert
     assert read_leads_table(spark, f"{scratch}/leads").count() == 5
     assert rows_of(read_dead_letters(spark, f"{scratch}/dl"), "reason") == [("duplicate_crm_id",), ("missing_analytics_user_id",)]
+
+
+def test_backfill_clears_dates_of_an_unfinished_attempt(spark, scratch):
+
+    ga4 = ga4_rows(spark, [_line("a")], dt="2026-04-13")
+    i = inputs(spark, ga4=ga4.unionByName(ga4_rows(spark, [_line("z")], dt="2026-04-14")))
+    roots = (f"{scratch}/leads", f"{scratch}/dl", f"{scratch}/progress")
+    # An earlier attempt wrote both dates and stopped before logging them finished.
+    backfill(spark, i, *roots, run_dates=["2026-04-13", "2026-04-14"])
+    spark.read.parquet(roots[2]).where("state = 'started'").write.mode("overwrite").parquet(f"{scratch}/progress2")
+    roots = (roots[0], roots[1], f"{scratch}/progress2")
+    # The inputs changed since: 2026-04-14 now has no rows at all.
+    again = backfill(spark, inputs(spark, ga4=ga4), *roots, run_dates=["2026-04-13", "2026-04-14"])
+    assert again.finished == ["2026-04-13", "2026-04-14"]
+    table = read_leads_table(spark, roots[0])
+    assert [str(r[0]) for r in table.select("processing_date").distinct().collect()] == ["2026-04-13"]
+    assert table.count() == 1
