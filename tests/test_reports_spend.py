@@ -141,3 +141,12 @@ def test_all_date_plans_agree_with_single_date_runs(spark, data_dir):
     assert list(map(tuple, one)) == list(map(tuple, jobs.match_rate_alert(spark, folder).collect()))
     first = series.where(F.col("run_date") == "2026-03-02").first()
     assert first["total"] == 0 and first["match_rate"] is None and first["alert"] is False
+
+
+def test_report_orders(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    rows = jobs.leads_report(spark, folder).select("lead_classification", "lead_score").collect()
+    keys = [(r[0], -r[1]) for r in rows]
+    assert keys == sorted(keys) and rows[0][0] == "" and len({r[0] for r in rows}) > 2
+    stamps = [r[0] for r in jobs.dead_letter_report(spark, folder).select("error_timestamp").collect()]
+    assert stamps == sorted(stamps, reverse=True) and len(stamps) > 0
