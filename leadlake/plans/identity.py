@@ -45,6 +45,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("src") != F.col("dst")).distinct()
 
 
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two distinct edge sets are equal (one full outer join)."""
+    joined = a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)), ["src", "dst"], "full_outer")
+    return joined.where(F.col("_a").isNull() | F.col("_b").isNull()).isEmpty()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(node, root)`` for every node of the undirected ``(src, dst)``
     edges: ``root`` is the smallest node of its component."""
@@ -53,7 +59,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     current = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
     for _ in range(max_rounds):
         star = _small_star(_large_star(current)).checkpoint()
-        unchanged = star.exceptAll(current).isEmpty() and current.exceptAll(star).isEmpty()
+        unchanged = _same_edges(star, current)
         current = star
         if unchanged:
             break
