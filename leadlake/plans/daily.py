@@ -138,23 +138,41 @@ class DailyPlan:
     def counters(self) -> DataFrame:
         """``(processing_date, metric, value)``: the ten counters per run date,
         zeros included."""
-        analytics = self.analytics.groupBy("processing_date").agg(
+        tiers = F.col("lead_classification")
+        analytics_aggs = [
             F.count_if(F.col("source_system") == "ga4").alias("ga4/records_processed"),
             F.count_if(F.col("source_system") == "adobe").alias("adobe/records_processed"),
-        )
-        crm = self.validated.groupBy("snapshot_date").agg(
+        ]
+        crm_aggs = [
             F.count_if(F.col("reason").isNull()).alias("crm/records_processed"),
             F.count_if(F.col("reason").isNotNull()).alias("crm/records_discarded"),
-        )
-        tiers = F.col("lead_classification")
-        leads = self.leads.groupBy("processing_date").agg(
+        ]
+        lead_aggs = [
             F.count_if("matched").alias("join/crm_matched"),
             F.count_if(~F.col("matched")).alias("join/crm_no_match"),
             F.count_if(tiers == CONVERTED).alias("classify/converted"),
             F.count_if(tiers == QUALIFIED).alias("classify/qualified"),
             F.count_if(tiers == NURTURING).alias("classify/nurturing"),
             F.count_if(tiers == COLD).alias("classify/cold"),
-        )
+        ]
+        if self.single_date is not None:
+            # One date: three global aggregates (one row each, zeros on empty
+            # input), unpivoted and stacked; no join is needed.
+            parts = [
+                frame.agg(*aggs).unpivot([], names, "metric", "value")
+                for frame, aggs, names in [
+                    (self.analytics, analytics_aggs, COUNTER_NAMES[0:2]),
+                    (self.validated, crm_aggs, COUNTER_NAMES[2:4]),
+                    (self.leads, lead_aggs, COUNTER_NAMES[4:10]),
+                ]
+            ]
+            stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
+            return stacked.select(
+                F.to_date(F.lit(self.single_date)).alias("processing_date"), "metric", F.col("value").cast("bigint")
+            )
+        analytics = self.analytics.groupBy("processing_date").agg(*analytics_aggs)
+        crm = self.validated.groupBy("snapshot_date").agg(*crm_aggs)
+        leads = self.leads.groupBy("processing_date").agg(*lead_aggs)
         wide = (
             self.date_snapshots.join(analytics, "processing_date", "left")
             .join(crm, "snapshot_date", "left")
@@ -165,9 +183,15 @@ class DailyPlan:
 
     def match_rates(self, threshold: float = MATCH_RATE_THRESHOLD) -> DataFrame:
         """``(processing_date, matched, total, match_rate, alert)`` per run date."""
-        per_date = self.leads.groupBy("processing_date").agg(
-            F.count_if("matched").alias("matched"), F.count(F.lit(1)).alias("total")
-        )
+        counts = [F.count_if("matched").alias("matched"), F.count(F.lit(1)).alias("total")]
+        if self.single_date is not None:
+            rates = self.leads.agg(*counts).select(
+                F.to_date(F.lit(self.single_date)).alias("processing_date"),
+                F.col("matched").cast("bigint"),
+                F.col("total").cast("bigint"),
+            )
+            return match_rate_columns(rates, threshold)
+        per_date = self.leads.groupBy("processing_date").agg(*counts)
         rates = self.date_snapshots.select("processing_date").join(per_date, "processing_date", "left").select(
             "processing_date",
             F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
