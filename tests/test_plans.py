@@ -1,5 +1,5 @@
 """Physical-plan checks: no Python evaluation, no single-partition exchange,
-filters pushed into the Parquet scans."""
+no nested-loop or cartesian join, filters pushed into the Parquet scans."""
 
 import contextlib
 import io
@@ -25,6 +25,9 @@ def _plan(df):
         jobs.first_touch_all_dates,
         jobs.sessions_by_channel_daily,
         jobs.crm_dead_letters_all,
+        jobs.run_counters,
+        jobs.match_rate_alert,
+        jobs.enriched_leads_for_day,
     ],
     ids=lambda f: f.__name__,
 )
@@ -32,6 +35,7 @@ def test_no_python_and_no_single_partition(spark, data_dir, job):
     plan = _plan(job(spark, f"{data_dir}/sf0.01"))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "SinglePartition" not in plan
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
 def test_single_day_filters_reach_the_scans(spark, data_dir):
