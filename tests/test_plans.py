@@ -25,8 +25,6 @@ def _plan(df):
         jobs.first_touch_all_dates,
         jobs.sessions_by_channel_daily,
         jobs.crm_dead_letters_all,
-        jobs.run_counters,
-        jobs.match_rate_alert,
         jobs.enriched_leads_for_day,
     ],
     ids=lambda f: f.__name__,
@@ -38,6 +36,13 @@ def test_no_python_and_no_single_partition(spark, data_dir, job):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+@pytest.mark.parametrize("job", [jobs.run_counters, jobs.match_rate_alert], ids=lambda f: f.__name__)
+def test_run_totals_need_no_join(spark, data_dir, job):
+    # Global aggregates end in one partition that receives one partial row per task.
+    plan = _plan(job(spark, f"{data_dir}/sf0.01"))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan and "EvalPython" not in plan
+
+
 def test_single_day_filters_reach_the_scans(spark, data_dir):
     plan = _plan(jobs.stamped_records_for_day(spark, f"{data_dir}/sf0.01"))
     assert "EqualTo(dt,2026-04-13)" in plan and "EqualTo(report,sessions)" in plan
