@@ -73,7 +73,7 @@ def _bag(rows):
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,job", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, folder_name, name, sql, job):
+def test_matches_duckdb_statement(spark, data_dir, folder_name, name, sql, job):
     folder = f"{data_dir}/{folder_name}"
     con = duckdb.connect()
     for t in TABLES:
