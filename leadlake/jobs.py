@@ -31,7 +31,9 @@ from leadlake.plans import traffic
 from leadlake.plans.run import backfill, run_daily
 from leadlake.schemas import DEAD_LETTER_REASONS, TIERS, UNIFIED_NAMES
 from leadlake.session import work_folder
+from leadlake.sinks.dead_letter import dead_letter_report as sink_dead_letter_report
 from leadlake.sinks.dead_letter import read_dead_letters, write_dead_letter_dates, write_dead_letters
+from leadlake.sinks.leads_table import leads_report as sink_leads_report
 from leadlake.sinks.leads_table import read_leads_table, write_leads_partition
 from leadlake.sources.accounts import account_partitions
 from leadlake.sources.adobe import scan_adobe_rows
@@ -295,15 +297,19 @@ def scan_dead_letter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dead_letter_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All dead letters, newest first."""
-    return _all_dead_letters(spark, folder).drop("date").orderBy(F.col("error_timestamp").desc())
+    """All dead letters of the span, newest first."""
+    out = work_folder(spark, "backfill")
+    result = backfill(
+        spark, _inputs(spark, folder), f"{out}/leads", f"{out}/dead_letter", f"{out}/_progress", DEFAULT_RULE_SET
+    )
+    return sink_dead_letter_report(spark, result.dead_letter_root)
 
 
 def leads_report(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """One day's enriched rows by classification, then score descending."""
-    return daily_lead_enrichment(spark, folder, run_date).orderBy(
-        F.col("lead_classification").asc(), F.col("lead_score").desc()
-    )
+    """Run one date, then report its rows by classification, then score descending."""
+    out = work_folder(spark, "daily")
+    run_daily(spark, _inputs(spark, folder), run_date, f"{out}/leads", f"{out}/dead_letter", DEFAULT_RULE_SET)
+    return sink_leads_report(spark, f"{out}/leads", run_date)
 
 
 def backfill_lead_history(spark: SparkSession, folder: str) -> DataFrame:

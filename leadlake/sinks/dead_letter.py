@@ -46,3 +46,8 @@ def read_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """All dead-letter files under ``root`` as one table; ``date`` is the
     run date of the folder, as 'yyyy-MM-dd' text."""
     return spark.read.schema(STORED_SCHEMA).json(root).select(*DEAD_LETTER_FIELDS, F.col("date").cast("string"))
+
+
+def dead_letter_report(spark: SparkSession, root: str) -> DataFrame:
+    """All dead letters under ``root``, newest first."""
+    return read_dead_letters(spark, root).drop("date").orderBy(F.col("error_timestamp").desc())

@@ -41,3 +41,14 @@ def read_leads_table(spark: SparkSession, root: str) -> DataFrame:
     """The whole table in unified column order; ``processing_date`` comes
     from the partition folder."""
     return spark.read.schema(UNIFIED_SCHEMA).parquet(root).select(*UNIFIED_NAMES)
+
+
+def leads_report(spark: SparkSession, root: str, run_date: str) -> DataFrame:
+    """One day's rows of the table at ``root`` for analysts: by classification
+    ascending (analytics rows, with '', first), then lead score descending.
+    The date filter prunes the table to that one partition folder."""
+    return (
+        read_leads_table(spark, root)
+        .where(F.col("processing_date") == F.to_date(F.lit(run_date)))
+        .orderBy(F.col("lead_classification").asc(), F.col("lead_score").desc())
+    )
