@@ -282,13 +282,18 @@ def daily_dead_letters(spark: SparkSession, folder: str, run_date: str = DEFAULT
     return read_dead_letters(spark, root).drop("date")
 
 
+def _write_all_dead_letters(spark: SparkSession, folder: str) -> str:
+    """Write every export date's dead letters in one job and return the root.
+    Dead letters need only the CRM lines and each date's snapshot, so no
+    analytics payload is parsed."""
+    root = f"{work_folder(spark, 'dead-letter')}/dead_letter"
+    write_dead_letter_dates(plan_daily(_inputs(spark, folder), None).dead_letters(), root)
+    return root
+
+
 def _all_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Dead letters written for every export date, read back from their folders."""
-    out = work_folder(spark, "backfill")
-    result = backfill(
-        spark, _inputs(spark, folder), f"{out}/leads", f"{out}/dead_letter", f"{out}/_progress", DEFAULT_RULE_SET
-    )
-    return read_dead_letters(spark, result.dead_letter_root)
+    return read_dead_letters(spark, _write_all_dead_letters(spark, folder))
 
 
 def scan_dead_letter(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,11 +303,7 @@ def scan_dead_letter(spark: SparkSession, folder: str) -> DataFrame:
 
 def dead_letter_report(spark: SparkSession, folder: str) -> DataFrame:
     """All dead letters of the span, newest first."""
-    out = work_folder(spark, "backfill")
-    result = backfill(
-        spark, _inputs(spark, folder), f"{out}/leads", f"{out}/dead_letter", f"{out}/_progress", DEFAULT_RULE_SET
-    )
-    return sink_dead_letter_report(spark, result.dead_letter_root)
+    return sink_dead_letter_report(spark, _write_all_dead_letters(spark, folder))
 
 
 def leads_report(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
