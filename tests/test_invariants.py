@@ -48,3 +48,13 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert results[0] == results[1]
+
+
+def test_backfill_equals_single_date_runs(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    table = jobs.backfill_lead_history(spark, folder)
+    assert table.select("processing_date").distinct().count() == 56
+    for day in ("2026-03-05", jobs.DEFAULT_RUN_DATE):
+        stored = sorted(map(tuple, table.where(F.col("processing_date") == day).collect()), key=repr)
+        single = sorted(map(tuple, jobs.stamped_records_for_day(spark, folder, day).collect()), key=repr)
+        assert stored == single
