@@ -372,3 +372,20 @@ LEFT JOIN firsts f USING (analytics_user_id)
 LEFT JOIN seen s USING (analytics_user_id)
 WHERE l.snapshot_date = (SELECT max(snapshot_date) FROM crm_snapshots WHERE snapshot_date <= '{RUN_DATE}')
 """
+
+# Dead letters of every snapshot without the run timestamp; raw_record
+# compares by parsed JSON value.
+DEAD_LETTERS_ALL_SNAPSHOTS = f"""
+SELECT c.snapshot_date, v.reason, 'crm' AS source_system,
+  CAST(json_object('analytics_user_id', c.analytics_user_id, 'crm_id', c.crm_id, 'status', c.status, 'date', c.date,
+                   'lead_score', c.lead_score, 'last_interaction_days', c.last_interaction_days,
+                   'product_interest', c.product_interest) AS VARCHAR) AS raw_record
+FROM crm_snapshots c JOIN ({CRM_VALIDATION}) v USING (snapshot_date, line_no)
+WHERE v.reason IS NOT NULL
+UNION ALL
+SELECT snapshot_date, 'duplicate_crm_id', 'crm',
+  CAST(json_object('analytics_user_id', analytics_user_id, 'crm_id', crm_id, 'status', status, 'date', date,
+                   'lead_score', lead_score, 'product_interest', product_interest) AS VARCHAR)
+FROM ({CLEAN_LEADS})
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, crm_id ORDER BY line_no) > 1
+"""

@@ -81,3 +81,22 @@ def test_matches_duckdb_statement(spark, data_dir, folder_name, name, sql, job):
     expected = con.execute(sql).fetchall()
     got = [tuple(r) for r in job(spark, folder).collect()]
     assert _bag(got) == _bag(expected)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_dead_letters_match_duckdb(spark, data_dir, folder_name):
+    import json
+
+    folder = f"{data_dir}/{folder_name}"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+
+    def canon(rows):
+        return Counter((s, r, src, json.dumps(json.loads(raw), sort_keys=True)) for s, r, src, raw in rows)
+
+    expected = con.execute(daily_sql.DEAD_LETTERS_ALL_SNAPSHOTS).fetchall()
+    got = jobs.crm_dead_letters_all(spark, folder).select("snapshot_date", "reason", "source_system", "raw_record").collect()
+    assert canon(map(tuple, got)) == canon(expected)
+    stamps = {r[0] for r in jobs.crm_dead_letters_all(spark, folder).select("error_timestamp").collect()}
+    assert len(stamps) == 1 and next(iter(stamps)).endswith("+00:00")
