@@ -1,6 +1,7 @@
 """The daily job's core results against independent DuckDB statements, on the
 sf0.01 tables and on the copy with nulls, repeated rows and repeated keys."""
 
+import math
 from collections import Counter
 
 import duckdb
@@ -100,3 +101,40 @@ def test_dead_letters_match_duckdb(spark, data_dir, folder_name):
     assert canon(map(tuple, got)) == canon(expected)
     stamps = {r[0] for r in jobs.crm_dead_letters_all(spark, folder).select("error_timestamp").collect()}
     assert len(stamps) == 1 and next(iter(stamps)).endswith("+00:00")
+
+
+def test_approximate_queries_within_their_bounds(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    con.execute(f"CREATE VIEW a AS {daily_sql.ANALYTICS_ALL_DATES}")
+
+    exact_users = dict(con.execute(
+        "SELECT campaign_name, count(DISTINCT analytics_user_id) FROM a "
+        "WHERE campaign_name IS NOT NULL AND campaign_name <> '' AND analytics_user_id <> '' GROUP BY 1").fetchall())
+    got = {r["campaign_name"]: r["users"] for r in jobs.approx_distinct_users(spark, folder).collect()}
+    assert set(got) == set(exact_users)
+    assert all(abs(got[c] - n) <= 0.05 * n for c, n in exact_users.items())
+
+    counts = dict(con.execute(
+        "SELECT campaign_name, count(*) FROM a WHERE campaign_name IS NOT NULL AND campaign_name <> '' GROUP BY 1").fetchall())
+    total = sum(counts.values())
+    heavy = {r["campaign_name"]: r["rows"] for r in jobs.top_campaigns_by_share(spark, folder).collect()}
+    for c, n in counts.items():
+        if n >= 0.01 * total:
+            assert abs(heavy[c] - n) <= 0.001 * total
+        if n < 0.009 * total:
+            assert c not in heavy
+
+    values = {}
+    for src, acc, s in con.execute("SELECT source_system, account_id, sessions FROM a WHERE sessions IS NOT NULL").fetchall():
+        values.setdefault((src, acc), []).append(s)
+    for r in jobs.approx_session_percentiles(spark, folder).collect():
+        group = sorted(values[(r["source_system"], r["account_id"])])
+        assert r["rows"] == len(group)
+        for q, name in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
+            # The target is the nearest rank ceil(q * n); q * n itself is fractional for small groups.
+            target = math.ceil(q * len(group))
+            ranks = [i + 1 for i, v in enumerate(group) if v == r[name]]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(group)
