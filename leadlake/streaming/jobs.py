@@ -229,5 +229,19 @@ def start_campaign_sessions_daily(
     return _trigger(writer, available_now).start()
 
 
-def read_campaign_sessions_daily(spark: SparkSession, updates_root: str) -> DataFrame:
-    return current_rows(spark, updates_root, ["visit_date", "campaign_name"], CAMPAIGN_DAY_SCHEMA)
+def read_campaign_sessions_daily(
+    spark: SparkSession,
+    updates_root: str,
+    final_only: bool = False,
+    max_late_days: int = 3,
+    max_ahead_days: int = 7,
+) -> DataFrame:
+    """Current totals per (visit_date, campaign).  With ``final_only``, only
+    days the watermark has passed: more than ``max_late_days +
+    max_ahead_days`` days before the newest visit date seen, which no later
+    row can change."""
+    rows = current_rows(spark, updates_root, ["visit_date", "campaign_name"], CAMPAIGN_DAY_SCHEMA)
+    if not final_only:
+        return rows
+    newest = rows.select(F.max("visit_date")).scalar()
+    return rows.where(F.col("visit_date") < F.date_sub(newest, max_late_days + max_ahead_days))
