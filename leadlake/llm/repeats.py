@@ -44,7 +44,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-@lru_cache(maxsize=4)
+#: A fixed 64-bit value for every byte.
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+
+
+@lru_cache(maxsize=16)
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     def up(b: int) -> np.ndarray:
         steps = np.full(size, b, np.uint64)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlake.llm.repeats import PIECE, RangeHash, covered, mix, repeated_windows
+from leadlake.llm.repeats import BYTE_VALUES, PIECE, RangeHash, covered, mix, repeated_windows
 
 _WORD_BASE = 0xD6E8FEB86659FD93
 
@@ -38,7 +38,7 @@ def word_values(text: bytes) -> np.ndarray:
     while done < len(start):
         to = max(done + 1, int(np.searchsorted(end, start[done] + PIECE)))
         at = start[done]
-        values = mix(raw[at : end[to - 1]].astype(np.uint64) + np.uint64(1))
+        values = BYTE_VALUES[raw[at : end[to - 1]]]
         out[done:to] = mix(RangeHash(values, _WORD_BASE)(start[done:to] - at, end[done:to] - at))
         done = to
     return out

@@ -19,14 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlake.llm.repeats import covered, mix, repeated_windows
-
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+from leadlake.llm.repeats import BYTE_VALUES, covered, repeated_windows
 
 
 def byte_values(text: bytes) -> np.ndarray:
-    """A fixed 64-bit value for every byte."""
-    return _BYTE_VALUES[np.frombuffer(text, np.uint8)]
+    """The 64-bit value of every byte."""
+    return BYTE_VALUES[np.frombuffer(text, np.uint8)]
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
