@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Unicode's White_Space characters.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the space before it, or white space that leads no word.
 _WORD = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Words that a worker remembers before it starts anew; bounds its memory.
