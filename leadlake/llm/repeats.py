@@ -191,7 +191,8 @@ def repeated_windows(
                     yield pa.record_batch([np.concatenate(c) for c in zip(*held)], ["row", "start", "core", "window"])
 
     near = texts.join(found.where(F.size("edges") > 0).select("row", "edges"), "row")
-    windows = near.select("row", "text", "edges").mapInArrow(edges, "row long, start long, core long, window long")
+    # The same columns as in the last join, so that texts are shuffled once.
+    windows = near.select("row", "doc_id", "text", "edges").mapInArrow(edges, "row long, start long, core long, window long")
     windows = windows.select("row", F.col("start").cast("int"), "core", "window")
     again = windows.groupBy("core", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     single = windows.join(again, ["core", "window"]).groupBy("row").agg(F.collect_list("start").alias("single"))
