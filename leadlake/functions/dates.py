@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 # 'Apr 7, 2026', 'apr  07,  2026': month, spaces, 1-2 digit day, comma, spaces, year.
-_ADOBE_DATE = r"^([A-Za-z]{3}) +([0-9]{1,2}), +([0-9]{4})$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ADOBE_DATE = r"\A([A-Za-z]{3}) +([0-9]{1,2}), +([0-9]{4})\z"
+_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def adobe_date_to_iso(raw: Column) -> Column:

@@ -19,20 +19,21 @@ from leadlake.operators import quality
 from leadlake.operators.attribution import enrich_leads, first_touch
 from leadlake.operators.classify import classify
 from leadlake.operators.normalize import conform_leads, normalize_adobe, normalize_ga4
+from leadlake.plans import exports, traffic
 from leadlake.plans import history as hist
-from leadlake.plans import traffic
+from leadlake.plans import lead_journeys as journeys
 from leadlake.plans.approximate import approx_distinct_users_by_campaign, approx_sessions_percentiles, heavy_campaigns
 from leadlake.plans.attribution_history import enrich_leads_history, first_touch_history
 from leadlake.plans.conversion import fit_and_score
-from leadlake.plans.daily import build_analytics, plan_daily
+from leadlake.plans.daily import build_analytics, plan_daily, unlisted_user_ids
 from leadlake.plans.identity import identity_clusters
-from leadlake.plans.reprocess import reprocess_dead_letters
+from leadlake.plans.reprocess import readmit_recovered, reprocess_dead_letters
 from leadlake.plans.spend import campaign_cost_per_lead, update_spend_table, upsert_spend
 from leadlake.plans.run import backfill, run_daily
 from leadlake.schemas import DEAD_LETTER_REASONS, TIERS, UNIFIED_NAMES
 from leadlake.session import work_folder
 from leadlake.sinks.dead_letter import dead_letter_report as sink_dead_letter_report
-from leadlake.sinks.dead_letter import read_dead_letters, write_dead_letter_dates, write_dead_letters
+from leadlake.sinks.dead_letter import read_dead_letters, replace_dead_letters, write_dead_letter_dates, write_dead_letters
 from leadlake.sinks.leads_table import leads_report as sink_leads_report
 from leadlake.sinks.leads_table import read_leads_table, write_leads_partition
 from leadlake.sources.accounts import account_partitions
@@ -162,10 +163,13 @@ def crm_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_crm_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean, deduplicated leads of the newest snapshot."""
+    """Clean, deduplicated leads of the newest snapshot; its rejects and
+    duplicates go to the dead letters of the snapshot's date."""
     crm = _inputs(spark, folder).crm_snapshots
-    rows = scan_crm(crm, latest_snapshot(crm))
-    return quality.prepare_leads(rows).select(*quality.CLEAN_LEAD_FIELDS)
+    newest = latest_snapshot(crm)
+    leads, dead_letters = quality.prepare_crm(scan_crm(crm, newest))
+    write_dead_letters(dead_letters, f"{work_folder(spark, 'dead-letter')}/dead_letter", str(newest))
+    return leads.select(*quality.CLEAN_LEAD_FIELDS)
 
 
 def classified_leads(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET) -> DataFrame:
@@ -334,7 +338,8 @@ def crm_history_table(spark: SparkSession, folder: str) -> DataFrame:
     root = f"{work_folder(spark, 'crm-history')}/crm_history"
     hist.write_crm_history(hist.crm_history(i.crm_snapshots), root)
     newest = latest_snapshot(i.crm_snapshots)
-    hist.write_crm_history(hist.crm_history(scan_crm(i.crm_snapshots, newest)), root)
+    if newest is not None:
+        hist.reload_snapshot(hist.crm_history(scan_crm(i.crm_snapshots, newest)), root, newest)
     return hist.read_crm_history(spark, root)
 
 
@@ -442,6 +447,18 @@ def reprocess_stored_dead_letters(spark: SparkSession, folder: str) -> DataFrame
     return reprocess_dead_letters(read_dead_letters(spark, root))
 
 
+def leads_with_recovered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every snapshot's leads after its dead letters were reprocessed: lines
+    whose score is a whole decimal are readmitted and deduplicated again, and
+    the stored dead letters replaced by those that remain."""
+    crm = _inputs(spark, folder).crm_snapshots
+    root = f"{work_folder(spark, 'dead-letter')}/dead_letter"
+    write_dead_letter_dates(quality.crm_dead_letters(crm).withColumnRenamed("snapshot_date", "date"), root)
+    again = readmit_recovered(crm, read_dead_letters(spark, root).checkpoint())
+    replace_dead_letters(again.dead_letters, root)
+    return again.leads.select("snapshot_date", *quality.CLEAN_LEAD_FIELDS, "recovered")
+
+
 # --- analytics reports -------------------------------------------------------
 
 
@@ -552,3 +569,46 @@ def campaign_cost_per_lead_latest(spark: SparkSession, folder: str) -> DataFrame
     touches = first_touch_history(build_analytics(i)).select("analytics_user_id", "campaign_name")
     lead_campaigns = leads.select("analytics_user_id").join(touches, "analytics_user_id", "left")
     return campaign_cost_per_lead(upsert_spend(None, i.campaign_spend), lead_campaigns)
+
+
+# --- lead journeys and export checks -----------------------------------------
+
+
+def _latest_leads(i: Inputs) -> DataFrame:
+    rows = scan_crm(i.crm_snapshots, latest_snapshot(i.crm_snapshots))
+    return quality.one_lead_per_user(quality.prepare_leads(rows))
+
+
+def multi_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest snapshot's leads shared across all their campaign touches."""
+    i = _inputs(spark, folder)
+    return journeys.multi_touch_attribution(_latest_leads(i), build_analytics(i))
+
+
+def lead_reactivation(spark: SparkSession, folder: str) -> DataFrame:
+    """Leads that left the weekly CRM snapshots and returned."""
+    i = _inputs(spark, folder)
+    return journeys.lead_reactivation(_history(i), i.crm_snapshots)
+
+
+def lead_cohort_conversion(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET) -> DataFrame:
+    """How much of each weekly cohort of new leads has converted over time."""
+    i = _inputs(spark, folder)
+    return journeys.lead_cohort_conversion(_history(i), load_rule_set(i.lead_rules, rule_set).converted_statuses)
+
+
+def match_gap_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched leads of every run date by the reason why nothing matched."""
+    i = _inputs(spark, folder)
+    plan = plan_daily(i, None)
+    return journeys.match_gap_causes(plan.leads, plan.analytics, unlisted_user_ids(i))
+
+
+def export_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and unusually small analytics exports per date."""
+    return exports.export_completeness(_inputs(spark, folder))
+
+
+def campaign_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared identified users for every pair of campaigns."""
+    return exports.campaign_audience_overlap(analytics_all_dates(spark, folder))

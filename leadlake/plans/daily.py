@@ -28,7 +28,7 @@ from leadlake.operators.quality import (
 )
 from leadlake.functions.records import utc_timestamp_text
 from leadlake.schemas import CONVERTED, COLD, NURTURING, QUALIFIED, UNIFIED_NAMES
-from leadlake.sources.accounts import only_listed
+from leadlake.sources.accounts import listed_accounts, only_listed
 from leadlake.sources.adobe import scan_adobe_rows
 from leadlake.sources.crm import snapshot_on_or_before
 from leadlake.sources.ga4 import parse_ga4_lines, sessions_lines
@@ -255,3 +255,13 @@ def plan_daily(
     touches = first_touch(analytics, by=["processing_date"])
     plan.leads = classify(enrich_leads(plan._by_date(leads), touches, by=["processing_date"]), rules)
     return plan
+
+
+def unlisted_user_ids(inputs: Inputs) -> DataFrame:
+    """``(processing_date, analytics_user_id)`` in the exports of accounts that
+    the job does not process.  Lines that are not JSON have no id."""
+    listed = listed_accounts(inputs.tracked_accounts)
+    ga4 = sessions_lines(inputs.ga4_lines).select("account_id", "dt", F.get_json_object("line", "$.custom_dimension_user_id").alias("analytics_user_id"))
+    adobe = scan_adobe_rows(inputs.adobe_sessions).select("account_id", "dt", F.col("custom_user_id").alias("analytics_user_id"))
+    rows = ga4.unionByName(adobe).join(listed, "account_id", "left_anti")
+    return rows.where("analytics_user_id <> ''").select(F.to_date("dt").alias("processing_date"), "analytics_user_id")

@@ -11,29 +11,37 @@ an earlier row of their crm_id.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.functions.records import raw_crm_json
+from leadlake.functions.scores import is_valid_score
 from leadlake.functions.text import strip_ws
-from leadlake.operators.quality import clean_lead_columns, reject_reason
+from leadlake.operators.quality import (
+    clean_lead_columns,
+    crm_duplicates,
+    dedup_crm,
+    duplicate_envelope,
+    normalize_crm,
+    reject_reason,
+    validate_crm,
+)
 from leadlake.schemas import CLEAN_LEAD_FIELDS, CRM_CSV_SCHEMA, CRM_FIELDS, DUPLICATE_CRM_ID
 
 Repair = Callable[[DataFrame], DataFrame]
 
 
-def lenient_whole_number_scores(rows: DataFrame) -> DataFrame:
-    """A repair: scores written as whole decimals or with an exponent
-    ('70.0', '7e1') become plain integers; other text is left as it is."""
-    text = strip_ws("lead_score")
-    as_number = text.try_cast("double")
-    whole = as_number.isNotNull() & (as_number == F.floor(as_number)) & (F.abs(as_number) < 1e18)
-    return rows.withColumn(
-        "lead_score", F.when(whole, F.floor(as_number).cast("bigint").cast("string")).otherwise(F.col("lead_score"))
-    )
+def whole_decimal_scores(rows: DataFrame) -> DataFrame:
+    """A repair: a valid score may end in '.' and zeros, which are dropped
+    ('70.0' becomes '70'); other text ('70.5', '7e1', '.0') is left as it is."""
+    whole = F.regexp_replace(strip_ws("lead_score"), r"\.0+\z", "")
+    repaired = (whole != "") & is_valid_score(whole)
+    return rows.withColumn("lead_score", F.when(repaired, whole).otherwise(F.col("lead_score")))
 
 
-def reprocess_dead_letters(dead_letters: DataFrame, repair: Repair = lenient_whole_number_scores) -> DataFrame:
+def reprocess_dead_letters(dead_letters: DataFrame, repair: Repair = whole_decimal_scores) -> DataFrame:
     """Revalidate stored validation rejects after ``repair``.
 
     Output: every validation reject with its ``run_date`` folder, original
@@ -60,7 +68,41 @@ def reprocess_dead_letters(dead_letters: DataFrame, repair: Repair = lenient_who
     ).toDF("run_date", "reason", "raw_record", "recovered", "new_reason", *CLEAN_LEAD_FIELDS)
 
 
-def recovered_leads(reprocessed: DataFrame) -> DataFrame:
-    """Recovered rows as clean lead records keyed by their run date, ready
-    to be unioned with that date's clean rows before deduplication."""
-    return reprocessed.where("recovered").select(F.col("run_date").alias("snapshot_date"), *CLEAN_LEAD_FIELDS)
+def recovered_lines(crm: DataFrame, failing: DataFrame, repair: Repair = whole_decimal_scores) -> DataFrame:
+    """The once rejected lines of ``crm`` that are not dead letters any more, as
+    clean leads with their ``line_no``.
+
+    ``failing`` has ``(snapshot_date, raw_record)`` of the stored rejects that
+    still fail.  A stored dead letter holds its line's text but not its place,
+    so lines are matched by text.  Lines that an earlier run readmitted are no
+    longer stored and count as recovered again, so a rerun changes nothing.
+    """
+    rejected = crm.where(reject_reason().isNotNull()).withColumn("raw_record", raw_crm_json())
+    lines = rejected.join(failing, ["snapshot_date", "raw_record"], "left_anti").drop("raw_record")
+    return normalize_crm(validate_crm(repair(lines)))
+
+
+@dataclass(frozen=True)
+class Readmission:
+    """What reprocessing makes of the snapshots: leads, and what stays dead."""
+
+    leads: DataFrame
+    dead_letters: DataFrame
+
+
+def readmit_recovered(crm: DataFrame, dead_letters: DataFrame, repair: Repair = whole_decimal_scores) -> Readmission:
+    """Feed recovered dead letters back into every snapshot's leads.
+
+    ``dead_letters`` are stored ones, with ``date`` = snapshot date.  The
+    earliest line of a crm_id is its lead, whether it was valid at once or
+    recovered (``recovered``); later ones are duplicates.  The dead letters
+    that remain are the rejects that still fail and all duplicates.
+    """
+    checked = reprocess_dead_letters(dead_letters, repair)
+    valid = normalize_crm(validate_crm(crm)).withColumn("recovered", F.lit(False))
+    failing = checked.where("NOT recovered").select(F.col("run_date").alias("snapshot_date"), "raw_record").distinct()
+    rows = valid.unionByName(recovered_lines(crm, failing, repair).withColumn("recovered", F.lit(True)))
+    stored = dead_letters.where(F.col("reason") != DUPLICATE_CRM_ID).withColumnRenamed("date", "snapshot_date")
+    rejects = stored.join(failing, ["snapshot_date", "raw_record"], "left_semi").withColumnRenamed("snapshot_date", "date")
+    duplicates = duplicate_envelope(crm_duplicates(rows)).withColumnRenamed("snapshot_date", "date")
+    return Readmission(dedup_crm(rows), rejects.unionByName(duplicates.select(*rejects.columns)))

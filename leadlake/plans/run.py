@@ -9,13 +9,12 @@ from datetime import datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from leadlake.plans.daily import COUNTER_NAMES, MATCH_RATE_THRESHOLD, plan_daily, span_dates
 from leadlake.schemas import COLD, CONVERTED, NURTURING, QUALIFIED
 from leadlake.sinks.dead_letter import write_dead_letter_dates, write_dead_letters
 from leadlake.sinks.leads_table import write_leads_partition, write_leads_partitions
-from leadlake.sources.tables import Inputs
+from leadlake.sources.tables import Inputs, read_if_present
 
 log = logging.getLogger("leadlake")
 
@@ -103,10 +102,8 @@ PROGRESS_SCHEMA = "run_date string, state string, at string"
 
 def _progress(spark: SparkSession, progress_root: str) -> tuple[set[str], set[str]]:
     """Dates whose batch started and dates whose batch finished."""
-    try:
-        rows = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_root).collect()
-    except AnalysisException:
-        return set(), set()
+    log_rows = read_if_present(spark, progress_root, PROGRESS_SCHEMA)
+    rows = log_rows.collect() if log_rows is not None else []
     started = {r["run_date"] for r in rows if r["state"] == "started"}
     finished = {r["run_date"] for r in rows if r["state"] == "finished"}
     return started, finished

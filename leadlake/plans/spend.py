@@ -61,14 +61,8 @@ SPEND_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CAMPAI
 
 
 def update_spend_table(spark: SparkSession, pulls: DataFrame, root: str) -> DataFrame:
-    """Upsert every pull not yet merged into the spend table at ``root``:
-    pulls are merged by their pull day, each day once, and a later pull
-    replaces the row of its (day, ad account, campaign)."""
-    done = versioned.merged_markers(spark, root)
+    """Upsert ``pulls`` into the spend table at ``root``: a later pull replaces
+    the row of its (day, ad account, campaign).  Merging a pull again changes
+    nothing, so pulls may arrive late, in any order and repeatedly."""
     version, table = versioned.current_version(spark, root, SPEND_SCHEMA)
-    pull_day = F.date_format("pulled_at", "yyyy-MM-dd")
-    pending = pulls if not done else pulls.where(pull_day > max(done))
-    days = sorted(r[0] for r in pending.select(pull_day.alias("d")).distinct().collect())
-    if not days:
-        return table if table is not None else latest_pulls(pulls.limit(0))
-    return versioned.commit(spark, upsert_spend(table, pending), root, version + 1, days)
+    return versioned.commit(spark, upsert_spend(table, pulls), root, version + 1, [f"merge {version + 1}"])

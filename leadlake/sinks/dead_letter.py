@@ -42,6 +42,19 @@ def write_dead_letter_dates(dead_letters: DataFrame, root: str) -> None:
     )
 
 
+def replace_dead_letters(dead_letters: DataFrame, root: str) -> None:
+    """Replace everything stored under ``root``; dates that have no dead
+    letters any more get an empty folder.  ``dead_letters`` must not read from
+    ``root`` lazily: checkpoint what was read first."""
+    spark = dead_letters.sparkSession
+    stored = {r["date"] for r in read_dead_letters(spark, root).select("date").distinct().collect()}
+    kept = dead_letters.checkpoint()
+    left = {r["date"] for r in kept.select("date").distinct().collect()}
+    write_dead_letter_dates(kept, root)
+    for date in sorted(stored - left):
+        write_dead_letters(kept.limit(0), root, date)
+
+
 def read_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """All dead-letter files under ``root`` as one table; ``date`` is the
     run date of the folder, as 'yyyy-MM-dd' text."""
@@ -49,5 +62,6 @@ def read_dead_letters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dead_letter_report(spark: SparkSession, root: str) -> DataFrame:
-    """All dead letters under ``root``, newest first."""
-    return read_dead_letters(spark, root).drop("date").orderBy(F.col("error_timestamp").desc())
+    """All dead letters under ``root``, newest first.  One run has one time, so
+    its rows are ordered by a hash, which spreads them over the sort's tasks."""
+    return read_dead_letters(spark, root).drop("date").orderBy(F.col("error_timestamp").desc(), F.xxhash64("raw_record"))

@@ -46,9 +46,10 @@ def read_leads_table(spark: SparkSession, root: str) -> DataFrame:
 def leads_report(spark: SparkSession, root: str, run_date: str) -> DataFrame:
     """One day's rows of the table at ``root`` for analysts: by classification
     ascending (analytics rows, with '', first), then lead score descending.
-    The date filter prunes the table to that one partition folder."""
+    The date filter prunes the table to that one partition folder.  Rows that
+    tie are ordered by a hash, so that the sort spreads them over its tasks."""
     return (
         read_leads_table(spark, root)
         .where(F.col("processing_date") == F.to_date(F.lit(run_date)))
-        .orderBy(F.col("lead_classification").asc(), F.col("lead_score").desc())
+        .orderBy(F.col("lead_classification").asc(), F.col("lead_score").desc(), F.xxhash64(*UNIFIED_NAMES))
     )

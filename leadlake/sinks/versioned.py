@@ -10,18 +10,16 @@ twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+
+from leadlake.sources.tables import read_if_present
 
 LOG_SCHEMA = "marker string, version int"
 
 
 def merged_markers(spark: SparkSession, root: str) -> dict[str, int]:
     """Markers already merged, with the version that merged them."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/_log")
-    except AnalysisException:
-        return {}
-    return {r["marker"]: r["version"] for r in log.collect()}
+    log = read_if_present(spark, f"{root}/_log", LOG_SCHEMA)
+    return {r["marker"]: r["version"] for r in log.collect()} if log is not None else {}
 
 
 def current_version(spark: SparkSession, root: str, schema: str) -> tuple[int, DataFrame | None]:

@@ -39,4 +39,6 @@ def read_adobe_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def adobe_paths(root: str, account_ids: list[str], date: str, report: str = SESSIONS_REPORT) -> list[str]:
-    return [f"{root.rstrip('/')}/adobe/{report}/account_id={a}/date={date}/*.parquet" for a in account_ids]
+    """One date's export files for the given accounts, as one glob: accounts
+    without files are skipped."""
+    return [f"{root.rstrip('/')}/adobe/{report}/account_id={{{','.join(account_ids)}}}/date={date}/*"]

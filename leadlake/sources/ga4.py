@@ -5,21 +5,22 @@ Absent keys and explicit nulls mean different things downstream (an absent
 payload keys were missing.  Keys are only listed for lines that have a NULL
 field, so well-formed lines are parsed once.
 
-Malformed lines fail the job instead of being dropped: ``from_json`` runs in
-FAILFAST mode (wrong value types raise), and blank lines, non-objects and
-lines without ``property_id`` or ``property_name`` raise through a filter,
-which Catalyst cannot prune away.
+Malformed lines fail the job instead of being dropped: anything but one JSON
+object, values of the wrong type, and lines without ``property_id`` or
+``property_name``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from leadlake.schemas import GA4_FIELDS, GA4_PAYLOAD_SCHEMA
 
 SESSIONS_REPORT = "sessions"
 REQUIRED_KEYS = ["property_id", "property_name"]
+TEXT_FIELDS = [f for f in GA4_FIELDS if f != "sessions"]
 
 
 def _absent_keys(parsed: Column, line: Column) -> Column:
@@ -29,41 +30,39 @@ def _absent_keys(parsed: Column, line: Column) -> Column:
     )
 
 
-def _required_keys_check(line: Column) -> Column:
-    """True for a JSON object that has both required keys; raises otherwise.
+def _parsed(line: Column) -> Column:
+    """The line's payload in an array of one, or an error that names the line.
 
-    It looks at ``line`` alone (one key scan per line), so Catalyst runs it
-    right after the scan instead of copying the payload parse into it."""
+    The line is parsed as the only element of a JSON array: text after the
+    object, or a second object, then breaks the parse or its size."""
     present = F.size(F.array_intersect(F.json_object_keys(line), F.array(*[F.lit(k) for k in REQUIRED_KEYS])))
-    return F.when(
-        F.coalesce(present, F.lit(-1)) != len(REQUIRED_KEYS),
-        F.raise_error(
-            F.concat(
-                F.lit("malformed GA4 line (not a JSON object with property_id and property_name) in "),
-                F.coalesce(F.col("file_name"), F.lit("?")),
-                F.lit(" line "),
-                F.coalesce(F.col("line_no").cast("string"), F.lit("?")),
-            )
-        ),
-    ).otherwise(F.lit(True))
+    whole = F.from_json(
+        F.concat(F.lit("["), line, F.lit("]")),
+        ArrayType(GA4_PAYLOAD_SCHEMA),
+        {"mode": "FAILFAST", "allowSingleQuotes": "false"},
+    )
+    # Spark reads a number in a string field as its text; such lines are rare,
+    # so only they get the exact look at their value types.
+    suspect = line.rlike(rf'"(?:{"|".join(TEXT_FIELDS)})"\s*:\s*[^"n\s]')
+    value = F.parse_json(line)
+    kinds = F.array(*[F.schema_of_variant(F.variant_get(value, f"$.{f}", "variant")) for f in TEXT_FIELDS])
+    typed = F.forall(kinds, lambda kind: kind.isNull() | kind.isin("STRING", "VOID"))
+    place = F.concat_ws(" line ", F.coalesce("file_name", F.lit("?")), F.coalesce(F.col("line_no").cast("string"), F.lit("?")))
+    fail = F.raise_error(F.concat(F.lit("malformed GA4 line (not one JSON object with property_id, property_name and text fields) in "), place))
+    good = (F.coalesce(present, F.lit(-1)) == len(REQUIRED_KEYS)) & (~suspect | typed)
+    return F.when(good, F.when(F.size(whole) == 1, whole).otherwise(fail.cast(ArrayType(GA4_PAYLOAD_SCHEMA)))).otherwise(
+        fail.cast(ArrayType(GA4_PAYLOAD_SCHEMA))
+    )
 
 
 def parse_ga4_lines(lines: DataFrame) -> DataFrame:
     """Parse export lines (``line`` plus location columns) into
     ``account_id, dt, file_name, line_no``, the seven payload fields and
     ``absent_keys``; fails the job on any malformed line."""
-    checked = lines.where(_required_keys_check(F.col("line")))
-    # The parse runs inside a one-element explode: a generator decides the
-    # row count, so Catalyst keeps it even when no payload field is used,
-    # and FAILFAST still rejects values of the wrong type on a bare count.
-    return checked.select(
-        "account_id",
-        "dt",
-        "file_name",
-        "line_no",
-        F.explode(F.array(F.from_json("line", GA4_PAYLOAD_SCHEMA, {"mode": "FAILFAST"}))).alias("_p"),
-        "line",
-    ).select(
+    # A generator decides the row count, so Catalyst keeps the parse and its
+    # checks even for a bare count, and does not move them below the joins
+    # that leave out accounts whose lines may be malformed.
+    return lines.select("account_id", "dt", "file_name", "line_no", F.explode(_parsed(F.col("line"))).alias("_p"), "line").select(
         "account_id",
         "dt",
         "file_name",
@@ -84,9 +83,9 @@ def sessions_lines(ga4_lines: DataFrame, dates: list[str] | None = None) -> Data
 def read_ga4_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read GA4 NDJSON export files into the landed-lines shape.
 
-    ``paths`` are leaf globs such as
-    ``{root}/ga4/sessions/account_id={id}/date={d}/*.json``; the account and
-    date come from the path, never from the payload.  Lines keep file order
+    ``paths`` are globs of files such as
+    ``{root}/ga4/sessions/account_id={id}/date={d}/*``; the account and date
+    come from the path, never from the payload.  Lines keep file order
     through ``line_no``; a blank line fails the parse like any malformed line.
     """
     text = spark.read.text(paths).select(
@@ -103,5 +102,6 @@ def read_ga4_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def ga4_paths(root: str, account_ids: list[str], date: str, report: str = SESSIONS_REPORT) -> list[str]:
-    """Leaf globs of one date's export files for the given accounts."""
-    return [f"{root.rstrip('/')}/ga4/{report}/account_id={a}/date={date}/*.json" for a in account_ids]
+    """One date's export files for the given accounts, as one glob: accounts
+    without files are skipped."""
+    return [f"{root.rstrip('/')}/ga4/{report}/account_id={{{','.join(account_ids)}}}/date={date}/*"]

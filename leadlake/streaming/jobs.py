@@ -29,7 +29,8 @@ from leadlake.schemas import (
 from leadlake.sources.accounts import listed_accounts
 from leadlake.sources.adobe import scan_adobe_rows
 from leadlake.sources.ga4 import parse_ga4_lines, sessions_lines
-from leadlake.streaming.sinks import batch_writer, current_rows
+from leadlake.sources.tables import read_if_present
+from leadlake.streaming.sinks import batch_writer, current_rows, summed_rows
 
 
 @dataclass(frozen=True)
@@ -131,47 +132,35 @@ def read_first_touch(spark: SparkSession, updates_root: str) -> DataFrame:
 
 
 CRM_KEY_SCHEMA = "snapshot_date string, reason string, crm_id string, records bigint"
-SNAPSHOT_STATE_DELAY = "1 day"
 
 
 def crm_line_counts(crm: DataFrame) -> DataFrame:
-    """Streaming counts per (snapshot, reject reason) and, for valid lines,
-    per (snapshot, crm_id).  The per-crm_id counts are the state that decides
-    duplicates; a snapshot's state is dropped once a snapshot more than
-    ``SNAPSHOT_STATE_DELAY`` newer has arrived."""
-    validated = validate_crm(crm).withColumn("snapshot_ts", F.to_timestamp("snapshot_date"))
-    keyed = validated.select(
-        "snapshot_ts",
+    """Counts per (snapshot, reject reason) and, for valid lines, per
+    (snapshot, crm_id), which decide duplicates."""
+    keyed = validate_crm(crm).select(
         "snapshot_date",
         F.coalesce("reason", F.lit("")).alias("reason"),
         F.when(F.col("reason").isNull(), F.coalesce("crm_id", F.lit(""))).otherwise(F.lit("")).alias("crm_id"),
     )
-    counts = (
-        keyed.withWatermark("snapshot_ts", SNAPSHOT_STATE_DELAY)
-        .groupBy("snapshot_ts", "snapshot_date", "reason", "crm_id")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
-    return counts.drop("snapshot_ts")
+    return keyed.groupBy("snapshot_date", "reason", "crm_id").agg(F.count(F.lit(1)).alias("records"))
 
 
 def start_crm_rejects(
     spark: SparkSession, crm_source: str, updates_root: str, checkpoint: str, available_now: bool = True,
     max_files_per_trigger: int = 4,
 ) -> StreamingQuery:
+    """Count each batch's lines and add its counts to those stored.  The
+    counts of every snapshot are kept, so lines may arrive late and in any
+    order, and a restart goes on where it stopped."""
     crm = _stream(spark, CRM_SNAPSHOTS_SCHEMA, crm_source, max_files_per_trigger)
-    writer = (
-        crm_line_counts(crm)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(updates_root))
-    )
+    writer = crm.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch_writer(updates_root, crm_line_counts))
     return _trigger(writer, available_now).start()
 
 
 def read_crm_rejects(spark: SparkSession, updates_root: str) -> DataFrame:
     """Dead letters per (snapshot, reason): rejects by reason, and for each
     crm_id every valid line beyond the first as a duplicate."""
-    counts = current_rows(spark, updates_root, ["snapshot_date", "reason", "crm_id"], CRM_KEY_SCHEMA)
+    counts = summed_rows(spark, updates_root, ["snapshot_date", "reason", "crm_id"], CRM_KEY_SCHEMA)
     per_reason = counts.select(
         "snapshot_date",
         F.when(F.col("reason") == "", F.lit(DUPLICATE_CRM_ID)).otherwise(F.col("reason")).alias("reason"),
@@ -185,17 +174,15 @@ def read_crm_rejects(spark: SparkSession, updates_root: str) -> DataFrame:
 
 
 CAMPAIGN_DAY_SCHEMA = "visit_date date, campaign_name string, rows bigint, sessions bigint"
+_EXPORT_SCHEMA = "source_system string, export_date date"
+MAX_LATE_DAYS = 3
 
 
-def campaign_sessions_daily(analytics: DataFrame, max_late_days: int = 3, max_ahead_days: int = 7) -> DataFrame:
-    """Event-time daily sessions per campaign.
+def campaign_sessions_daily(analytics: DataFrame, max_late_days: int = MAX_LATE_DAYS) -> DataFrame:
+    """Daily sessions per campaign by the day of the visit.
 
     Rows whose visit date is not a real ISO date, has no campaign, or is more
-    than ``max_late_days`` before its export date are dropped.  The watermark
-    trails the newest visit date by ``max_late_days + max_ahead_days`` days:
-    exports arrive in date order and visit dates run at most
-    ``max_ahead_days`` ahead of their export, so once a day is behind the
-    watermark no kept row can still arrive for it, and its state is final.
+    than ``max_late_days`` before its export date are dropped.
     """
     visit = iso_date(F.col("date"))
     kept = analytics.where(
@@ -203,12 +190,9 @@ def campaign_sessions_daily(analytics: DataFrame, max_late_days: int = 3, max_ah
         & F.col("campaign_name").isNotNull()
         & (F.col("campaign_name") != "")
         & (F.date_diff("processing_date", visit) <= max_late_days)
-    ).select(F.to_timestamp(visit).alias("visit_ts"), "campaign_name", "sessions")
-    return (
-        kept.withWatermark("visit_ts", f"{max_late_days + max_ahead_days} days")
-        .groupBy("visit_ts", "campaign_name")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.coalesce("sessions", F.lit(0))).cast("bigint").alias("sessions"))
-        .select(F.to_date("visit_ts").alias("visit_date"), "campaign_name", "rows", "sessions")
+    )
+    return kept.groupBy(visit.alias("visit_date"), "campaign_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.coalesce("sessions", F.lit(0))).cast("bigint").alias("sessions")
     )
 
 
@@ -220,28 +204,38 @@ def start_campaign_sessions_daily(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    daily = campaign_sessions_daily(analytics_stream(spark, sources, tracked_accounts))
-    writer = (
-        daily.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(updates_root))
+    """Sum each batch by visit day and campaign and add it to the sums stored.
+
+    There is no watermark: one source may run ahead of the other, and a single
+    visit dated in the future must not close the days before it.  Each batch
+    also notes which export dates it has seen of each source, which tells when
+    a day is final.
+    """
+    totals = batch_writer(f"{updates_root}/totals", campaign_sessions_daily)
+    exports = batch_writer(
+        f"{updates_root}/exports", lambda rows: rows.groupBy("source_system").agg(F.max("processing_date").alias("export_date"))
     )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        totals(batch, batch_id)
+        exports(batch, batch_id)
+        batch.unpersist()
+
+    writer = analytics_stream(spark, sources, tracked_accounts).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now).start()
 
 
 def read_campaign_sessions_daily(
-    spark: SparkSession,
-    updates_root: str,
-    final_only: bool = False,
-    max_late_days: int = 3,
-    max_ahead_days: int = 7,
+    spark: SparkSession, updates_root: str, final_only: bool = False, max_late_days: int = MAX_LATE_DAYS
 ) -> DataFrame:
     """Current totals per (visit_date, campaign).  With ``final_only``, only
-    days the watermark has passed: more than ``max_late_days +
-    max_ahead_days`` days before the newest visit date seen, which no later
-    row can change."""
-    rows = current_rows(spark, updates_root, ["visit_date", "campaign_name"], CAMPAIGN_DAY_SCHEMA)
+    days that no kept row can change any more: both sources have delivered an
+    export more than ``max_late_days`` after them."""
+    rows = summed_rows(spark, f"{updates_root}/totals", ["visit_date", "campaign_name"], CAMPAIGN_DAY_SCHEMA)
     if not final_only:
         return rows
-    newest = rows.select(F.max("visit_date")).scalar()
-    return rows.where(F.col("visit_date") < F.date_sub(newest, max_late_days + max_ahead_days))
+    exports = read_if_present(spark, f"{updates_root}/exports", _EXPORT_SCHEMA)
+    newest = exports.groupBy("source_system").agg(F.max("export_date").alias("d")).collect() if exports is not None else []
+    passed = min((r["d"] for r in newest), default=None) if len(newest) == 2 else None
+    return rows.where(F.col("visit_date") < F.date_sub(F.lit(passed).cast("date"), max_late_days))

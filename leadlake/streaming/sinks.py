@@ -1,9 +1,10 @@
-"""An idempotent keyed-update sink for streaming aggregations.
+"""Idempotent sinks for streaming results.
 
-In update mode each micro-batch emits the keys whose aggregate changed.  The
-sink writes a batch's rows into ``batch_id={n}``, replacing that folder, so a
-batch replayed after a failure rewrites the same rows.  The current table is
-the newest row per key across batches.
+The sinks write what a micro-batch yields into ``batch_id={n}``, replacing that
+folder, so a batch replayed after a failure rewrites the same rows.  A stateful
+aggregation in update mode yields the keys that changed, and the current table
+is the newest row per key.  A stateless job yields each batch's own partial
+sums, and the current table is their sum.
 """
 
 from __future__ import annotations
@@ -12,22 +13,33 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from leadlake.sources.tables import read_if_present
+
+
+def batch_writer(root: str, summarise: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+    """Write each batch, or what ``summarise`` makes of it."""
 
-def batch_writer(root: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+        rows = summarise(batch) if summarise else batch
+        rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
     return write
 
 
 def current_rows(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
     """The newest row per key across all written batches."""
-    try:
-        updates = spark.read.schema(f"{schema}, batch_id bigint").parquet(root)
-    except AnalysisException:
+    updates = read_if_present(spark, root, f"{schema}, batch_id bigint")
+    if updates is None:
         return spark.createDataFrame([], schema)
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+
+
+def summed_rows(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
+    """The sums per key over all written batches."""
+    parts = read_if_present(spark, root, schema)
+    if parts is None:
+        return spark.createDataFrame([], schema)
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in parts.columns if c not in keys])

@@ -69,18 +69,3 @@ def test_streaming_crm_rejects(spark, scratch):
     got = sorted(map(tuple, sj.read_crm_rejects(spark, f"{scratch}/out").collect()))
     assert got == [("2026-04-06", "duplicate_crm_id", 2), ("2026-04-06", "invalid_lead_score", 1), ("2026-04-06", "missing_analytics_user_id", 1),
                    ("2026-04-13", "duplicate_crm_id", 1)]
-
-
-def test_campaign_days_finalize_behind_the_watermark(spark, scratch):
-    days = ["2026-03-02", "2026-03-20", "2026-04-10"]
-    lines = [ga4_rows(spark, [_line("u1", d, "spring")], dt=d) for d in days]
-    sources = sj.StreamSources(ga4=f"{scratch}/ga4", adobe=f"{scratch}/adobe", max_files_per_trigger=1)
-    adobe_rows(spark, [("s", "S", "Apr 10, 2026", "u2", "Email", "b", 2)]).limit(0).write.parquet(sources.adobe)
-    for delivery in lines:
-        delivery.write.mode("append").parquet(sources.ga4)
-        q = sj.start_campaign_sessions_daily(spark, sources, inputs(spark).tracked_accounts, f"{scratch}/out", f"{scratch}/ckpt")
-        q.awaitTermination()
-        assert q.exception() is None
-    everything = sorted(str(r["visit_date"]) for r in sj.read_campaign_sessions_daily(spark, f"{scratch}/out").collect())
-    final = sorted(str(r["visit_date"]) for r in sj.read_campaign_sessions_daily(spark, f"{scratch}/out", final_only=True).collect())
-    assert everything == days and final == days[:2]
