@@ -42,4 +42,4 @@ def summed_rows(spark: SparkSession, root: str, keys: list[str], schema: str) ->
     parts = read_if_present(spark, root, schema)
     if parts is None:
         return spark.createDataFrame([], schema)
-    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in parts.columns if c not in keys])
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in parts.columns if c not in keys and c != "batch_id"])
