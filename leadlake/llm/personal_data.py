@@ -103,22 +103,30 @@ def disclosing_terms(marked: DataFrame, min_texts: int = MIN_TEXTS, disclosure:
         ).alias("context"),
     )
     entities = near.select("entity", "copy").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    beside = near.select("copy", "entity", F.explode(_terms(F.col("context"))).alias("term")).distinct()
+    # A term is in at least as many texts as it is in beside any entity, which
+    # bounds what it can disclose and rules out common words before the count.
+    beside_any = beside.select("term", "copy").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_beside"))
+    information = F.log(F.lit(float(total)) / F.col("n_entity"))
+
+    def share(n_term: str) -> Column:
+        shared = F.log(F.col("n_both") * F.lit(float(total)) / F.col(n_term) / F.col("n_entity"))
+        return F.when(information > 0, shared / information)
+
     pairs = (
-        near.select("copy", "entity", F.explode(_terms(F.col("context"))).alias("term"))
-        .distinct()
-        .groupBy("term", "entity")
+        beside.groupBy("term", "entity")
         .agg(F.count(F.lit(1)).alias("n_both"))
         .where(F.col("n_both") >= min_texts)
+        .join(beside_any, "term")
+        .join(entities, "entity")
+        .where(share("n_beside") >= disclosure)
         .checkpoint()
     )
     terms = pairs.select("term").distinct()
     terms = F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
     held = texts.select("copy", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term").distinct()
     counts = held.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    shared = F.log(F.col("n_both") * F.lit(float(total)) / F.col("n_term") / F.col("n_entity"))
-    information = F.log(F.lit(float(total)) / F.col("n_entity"))
-    share = F.when(information > 0, shared / information)
-    scored = pairs.join(counts, "term").join(entities, "entity").select("term", share.alias("disclosed"))
+    scored = pairs.join(counts, "term").select("term", share("n_term").alias("disclosed"))
     return scored.where(F.col("disclosed") >= disclosure).groupBy("term").agg(F.max("disclosed").alias("disclosed"))
 
 
