@@ -10,8 +10,10 @@ share an anchor form one *block*:
    with that anchor have in common.  A core seen once rules out its windows.
 2. Cores that always have the same surroundings stand for whole copied
    blocks: all their windows are repeated.
-3. Only blocks at the edge of a copied stretch remain.  Their windows are
-   compared one by one, by hash.
+3. Of the other blocks, those that are equal as a whole are repeated too, and
+   one of them stands for all in the next step.
+4. Only blocks at the edge of a copied stretch remain.  They are cut into
+   smaller blocks, and in the end into single windows, in the same way.
 
 Every decision rests on two independent 64-bit hashes.  All grouping is
 partial aggregation followed by a join, so a passage that a third of all
@@ -21,7 +23,7 @@ documents share never meets in one task.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.llm.batches import bound_batches, row_key
-from leadlake.session import checkpoint_root
+from leadlake.session import work_folder
 
 PIECE = 1 << 20
 _LOW = np.uint64(0xFFFFFFFF)
@@ -75,9 +77,10 @@ class RangeHash:
         return (self.sums[width:] - self.sums[:n]) * self.inverse[:n]
 
 
-def blocks(values: np.ndarray, length: int, spread: int, seed: int) -> tuple[np.ndarray, ...]:
+def blocks(values: np.ndarray, length: int, spread: int, seed: int, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """The blocks of a sequence: first and last window start of each, the
-    hash of its core and the hash of everything its windows cover.
+    hash of its core and the hash of everything its windows cover.  With
+    ``wanted``, a mark for every window, only blocks that hold marked ones.
 
     The anchor of a window is the smallest hash of ``seed`` units among its
     first ``spread`` positions; ``spread + seed - 1 <= length``.
@@ -96,6 +99,10 @@ def blocks(values: np.ndarray, length: int, spread: int, seed: int) -> tuple[np.
     anchor = (low[:windows] & _LOW).astype(np.int64)
     start = np.concatenate(([0], np.flatnonzero(anchor[1:] != anchor[:-1]) + 1))
     last = np.append(start[1:], windows) - 1
+    if wanted is not None:
+        marked = np.concatenate(([0], np.cumsum(wanted)))
+        keep = marked[last + 1] > marked[start]
+        start, last = start[keep], last[keep]
     anchor = anchor[start]
     core = mix(first(anchor, anchor + length - spread + 1))
     shape = ((anchor - start) * 65_536 + (last - start)).astype(np.uint64)
@@ -108,8 +115,19 @@ def _pieces(values: np.ndarray, length: int, piece: int) -> Iterator[tuple[int,
         yield at, values[at : at + piece + length - 1]
 
 
-def _signed(x: np.ndarray) -> pa.Array:
-    return pa.array(x.view(np.int64))
+def _inside(size: int, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Which of the positions below ``size`` lie in one of the ranges."""
+    edge = np.zeros(size + 1, np.int64)
+    np.add.at(edge, np.clip(first, 0, size), 1)
+    np.add.at(edge, np.clip(last + 1, 0, size), -1)
+    return np.cumsum(edge[:-1]) > 0
+
+
+def _ranges(parts: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """The ``first`` and ``last`` of a list of ranges, which may be null."""
+    if not parts.is_valid or not len(parts):
+        return (np.zeros(0, np.int64),) * 2
+    return tuple(parts.values.field(n).to_numpy(zero_copy_only=False).astype(np.int64) for n in ("first", "last"))
 
 
 def repeated_windows(
@@ -118,98 +136,93 @@ def repeated_windows(
     text: str,
     units: Callable[[bytes], np.ndarray],
     length: int,
-    spread: int,
+    spreads: tuple[int, ...],
     seed: int,
     piece: int = PIECE,
 ) -> DataFrame:
-    """Every row of ``docs`` as ``(doc_id, text, copied, single)``, where
-    ``copied`` lists ``[first, last]`` window starts of copied blocks, and
-    ``single`` lists further starts: all windows that occur elsewhere too.
+    """Every row of ``docs`` as ``(doc_id, text, copied)``, where ``copied``
+    lists ranges ``[first, last]`` of window starts: all windows that occur
+    elsewhere too, or null if there are none.
 
     ``units`` turns the UTF-8 bytes of a text into one 64-bit value per unit.
-    A null text has no windows.  Rows that repeat an id are separate
-    documents.  Long texts are worked on ``piece`` units at a time.
+    ``spreads`` are the ever smaller spreads of the blocks that are compared
+    before single windows.  A null text has no windows.  Rows that repeat an
+    id are separate documents.  Long texts are worked on ``piece`` units at a
+    time.
     """
-    bound_batches(docs.sparkSession)
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    bound_batches(spark)
+    folder = work_folder(spark, "repeats")
     texts = docs.select(
         row_key(doc_id, text).alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text")
     )
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["row", "first", "size", "core", "around"]
-        for batch in batches:
-            held, count = [], 0
-            for row, body in zip(batch["row"].to_numpy(), batch["text"]):
-                for at, part in _pieces(units(body.as_py() or b""), length, piece):
-                    start, last, core, around = blocks(part, length, spread, seed)
-                    held.append((np.full(len(start), row), start + at, last - start, core.view(np.int64), around.view(np.int64)))
-                    count += len(start)
-                if count >= PIECE // 4:
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def parsed(rows: DataFrame, spread: int) -> DataFrame:
+        """The blocks of every text, or of its ranges in the column ``open``."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names = ["row", "first", "last", "core", "around"]
+            for batch in batches:
+                held, count = [], 0
+                some = "open" in batch.schema.names
+                for i, (row, body) in enumerate(zip(batch["row"].to_numpy(), batch["text"])):
+                    ranges = _ranges(batch["open"][i]) if some else None
+                    for at, part in _pieces(units(body.as_py() or b""), length, piece):
+                        wanted = None
+                        if ranges and not (wanted := _inside(max(0, len(part) - length + 1), ranges[0] - at, ranges[1] - at)).any():
+                            continue
+                        start, last, core, around = blocks(part, length, spread, seed, wanted)
+                        first, last = (start + at).astype(np.int32), (last + at).astype(np.int32)
+                        held.append((np.full(len(start), row), first, last, core.view(np.int64), around.view(np.int64)))
+                        count += len(start)
+                    if count >= PIECE // 4:
+                        yield pa.record_batch([np.concatenate(c) for c in zip(*held)], names)
+                        held, count = [], 0
+                if held:
                     yield pa.record_batch([np.concatenate(c) for c in zip(*held)], names)
-                    held, count = [], 0
-            if held:
-                yield pa.record_batch([np.concatenate(c) for c in zip(*held)], names)
-
-    index_of = texts.select("row", "text").mapInArrow(index, "row long, first long, size long, core long, around long")
-    index_of = index_of.select("row", "core", "around", F.col("first").cast("int"), F.col("size").cast("int"))
-    seen = (
-        index_of.groupBy("core")
-        .agg(F.count(F.lit(1)).alias("n"), (F.min("around") == F.max("around")).alias("whole"))
-        .where("n > 1")
-        .select("core", "whole")
-    )
-    found = (
-        index_of.drop("around")
-        .join(seen, "core")
-        .groupBy("row")
-        .agg(
-            F.collect_list(F.when(F.col("whole"), F.struct("first", (F.col("first") + F.col("size")).alias("last")))).alias("copied"),
-            F.collect_list(F.when(~F.col("whole"), F.struct("first", "size", "core"))).alias("edges"),
-        )
-        .checkpoint()
-    )
 
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, body, near in zip(batch["row"].to_numpy(), batch["text"], batch["edges"]):
-                parts = near.values
-                first, size, core = (parts.field(n).to_numpy(zero_copy_only=False).astype(np.int64) for n in ("first", "size", "core"))
-                order = np.argsort(first, kind="stable")
-                first, size, core = first[order], size[order], core[order]
-                held = []
-                for at, part in _pieces(units(body.as_py()), length, piece):
-                    here = slice(*np.searchsorted(first, (at, at + piece)))
-                    count = size[here] + 1
-                    if not len(count):
-                        continue
-                    begun = np.repeat(np.cumsum(count) - count, count)
-                    start = np.repeat(first[here] - at, count) + np.arange(count.sum()) - begun
-                    window = mix(RangeHash(part, _BASES[1])(start, start + length))
-                    held.append((np.full(len(start), row), start + at, np.repeat(core[here], count), window.view(np.int64)))
-                if held:
-                    yield pa.record_batch([np.concatenate(c) for c in zip(*held)], ["row", "start", "core", "window"])
+        return rows.mapInArrow(run, "row long, first int, last int, core long, around long")
+
+    copied, rows = [], texts.select("row", "text")
+    for level, spread in enumerate(spreads):
+        found = parsed(rows, spread)
+        seen = (
+            found.groupBy("core")
+            .agg(F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("varied"))
+            .where("n > 1")
+            .select("core", "varied")
+        )
+        varied = [F.when(F.col("varied"), F.col(c)).alias(c) for c in ("core", "around")]
+        again = stored(found.join(seen, "core").select("row", "first", "last", *varied), f"again-{level}")
+        copied.append(again.where("core IS NULL").select("row", "first", "last"))
+
+        edges, place = again.where("core IS NOT NULL"), F.struct("row", "first")
+        equal = edges.groupBy("core", "around").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("chosen")).where("n > 1")
+        edges = edges.join(equal.drop("n"), ["core", "around"], "left").select(
+            "row",
+            "first",
+            "last",
+            F.col("chosen").isNotNull().alias("equal"),
+            (F.col("chosen").isNull() | (F.col("chosen") == place)).alias("open"),
+        )
+        edges = stored(edges, f"edges-{level}")
+        copied.append(edges.where("equal").select("row", "first", "last"))
+        still = edges.where("open").groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("open"))
+        # The same columns as in the last join, so that texts are shuffled once.
+        rows = texts.join(still, "row").select("row", "doc_id", "text", "open")
 
-    near = texts.join(found.where(F.size("edges") > 0).select("row", "edges"), "row")
-    # The same columns as in the last join, so that texts are shuffled once.
-    windows = near.select("row", "doc_id", "text", "edges").mapInArrow(edges, "row long, start long, core long, window long")
-    windows = windows.select("row", F.col("start").cast("int"), "core", "window")
-    again = windows.groupBy("core", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    single = windows.join(again, ["core", "window"]).groupBy("row").agg(F.collect_list("start").alias("single"))
-    marks = found.select("row", "copied").join(single, "row", "left")
-    return texts.join(marks, "row", "left").select("doc_id", "text", "copied", "single")
+    windows = parsed(rows, 1)
+    twice = windows.groupBy("core", "around").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    copied.append(windows.join(twice, ["core", "around"]).select("row", "first", "last"))
+    marks = reduce(DataFrame.unionByName, copied).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("copied"))
+    return texts.join(marks, "row", "left").select("doc_id", "text", "copied")
 
 
-def covered(units: int, length: int, copied: pa.Scalar, single: pa.Scalar) -> np.ndarray:
+def covered(units: int, length: int, copied: pa.Scalar) -> np.ndarray:
     """Which units of a document lie in a repeated window."""
-    edge = np.zeros(units + 1, np.int64)
-    if copied.is_valid and len(copied):
-        parts = copied.values
-        first, last = (parts.field(n).to_numpy(zero_copy_only=False) for n in ("first", "last"))
-        np.add.at(edge, first, 1)
-        np.add.at(edge, last + length, -1)
-    if single.is_valid and len(single):
-        start = single.values.to_numpy(zero_copy_only=False)
-        np.add.at(edge, start, 1)
-        np.add.at(edge, start + length, -1)
-    return np.cumsum(edge[:-1]) > 0
+    first, last = _ranges(copied)
+    return _inside(units, first, last + length - 1)

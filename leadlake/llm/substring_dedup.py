@@ -52,16 +52,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35, doc_id: str =
     or blank text has no words and gives an empty ``kept_text``.  Rows that
     repeat an id are separate documents, so their common text goes from both.
     """
-    found = repeated_windows(docs, doc_id, text, word_values, min_words, spread=(min_words + 1) // 2, seed=2)
+    found = repeated_windows(docs, doc_id, text, word_values, min_words, spreads=((min_words + 1) // 2,), seed=2)
     kind = found.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, removed, kept = [], [], []
-            for body, copied, single in zip(batch["text"], batch["copied"], batch["single"]):
+            for body, copied in zip(batch["text"], batch["copied"]):
                 body = body.as_py() or b""
                 parts = body.split()
-                gone = covered(len(parts), min_words, copied, single)
+                gone = covered(len(parts), min_words, copied)
                 words.append(len(parts))
                 removed.append(int(gone.sum()))
                 kept.append(b" ".join(p for p, g in zip(parts, gone.tolist()) if not g) if removed[-1] else b" ".join(parts))

@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlake.llm.repeats import BYTE_VALUES, covered, repeated_windows
 
+#: Phrases whose continuations differ are cut anew, into about half as many bytes.
+FINE_SPREAD = 16
+
 
 def byte_values(text: bytes) -> np.ndarray:
     """The 64-bit value of every byte."""
@@ -36,15 +39,15 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, doc_id: str = "
     a character in two.  A null text counts as empty.  Rows that repeat an id
     are separate documents.
     """
-    found = repeated_windows(docs, doc_id, text, byte_values, min_bytes, spread=(min_bytes + 1) * 3 // 5, seed=12)
+    found = repeated_windows(docs, doc_id, text, byte_values, min_bytes, spreads=((min_bytes + 1) * 3 // 5, FINE_SPREAD), seed=12)
     kind = found.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, removed, spans, kept = [], [], [], []
-            for body, copied, single in zip(batch["text"], batch["copied"], batch["single"]):
+            for body, copied in zip(batch["text"], batch["copied"]):
                 raw = np.frombuffer(body.as_py() or b"", np.uint8)
-                gone = covered(len(raw), min_bytes, copied, single)
+                gone = covered(len(raw), min_bytes, copied)
                 size.append(len(raw))
                 removed.append(int(gone.sum()))
                 spans.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))

@@ -55,10 +55,10 @@ def test_repeated_bytes_go_exactly(spark):
 
 def test_long_texts_are_worked_on_in_pieces(spark):
     texts = odd_texts()
-    found = repeats.repeated_windows(documents(spark, texts), "doc_id", "text", word_values, 35, 18, 2, piece=50)
+    found = repeats.repeated_windows(documents(spark, texts), "doc_id", "text", word_values, 35, (18, 4), 2, piece=50)
     rows = {r.doc_id: r for r in found.collect()}
     for i, gone in enumerate(brute_force([(t or "").split() for t in texts], 35)):
-        starts = {s for a, b in rows[i].copied or [] for s in range(a, b + 1)} | set(rows[i].single or [])
+        starts = {s for a, b in rows[i].copied or [] for s in range(a, b + 1)}
         assert {k for s in starts for k in range(s, s + 35)} == {k for k, g in enumerate(gone) if g}
 
 
