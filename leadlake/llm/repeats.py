@@ -17,7 +17,9 @@ share an anchor form one *block*:
 
 Every decision rests on two independent 64-bit hashes.  All grouping is
 partial aggregation followed by a join, so a passage that a third of all
-documents share never meets in one task.
+documents share never meets in one task.  What an aggregation finds is stored
+before the join: Spark splits the hot keys of a join only if both of its sides
+come straight from a shuffle.
 """
 
 from __future__ import annotations
@@ -190,19 +192,16 @@ def repeated_windows(
     copied, rows = [], texts.select("row", "text")
     for level, spread in enumerate(spreads):
         found = parsed(rows, spread)
-        seen = (
-            found.groupBy("core")
-            .agg(F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("varied"))
-            .where("n > 1")
-            .select("core", "varied")
-        )
+        seen = found.groupBy("core").agg(F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("varied"))
+        seen = stored(seen.where("n > 1").drop("n"), f"seen-{level}")
         varied = [F.when(F.col("varied"), F.col(c)).alias(c) for c in ("core", "around")]
         again = stored(found.join(seen, "core").select("row", "first", "last", *varied), f"again-{level}")
         copied.append(again.where("core IS NULL").select("row", "first", "last"))
 
         edges, place = again.where("core IS NOT NULL"), F.struct("row", "first")
-        equal = edges.groupBy("core", "around").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("chosen")).where("n > 1")
-        edges = edges.join(equal.drop("n"), ["core", "around"], "left").select(
+        equal = edges.groupBy("core", "around").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("chosen"))
+        equal = stored(equal.where("n > 1").drop("n"), f"equal-{level}")
+        edges = edges.join(equal, ["core", "around"], "left").select(
             "row",
             "first",
             "last",
@@ -216,7 +215,7 @@ def repeated_windows(
         rows = texts.join(still, "row").select("row", "doc_id", "text", "open")
 
     windows = parsed(rows, 1)
-    twice = windows.groupBy("core", "around").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    twice = stored(windows.groupBy("core", "around").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "twice")
     copied.append(windows.join(twice, ["core", "around"]).select("row", "first", "last"))
     marks = reduce(DataFrame.unionByName, copied).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("copied"))
     return texts.join(marks, "row", "left").select("doc_id", "text", "copied")
