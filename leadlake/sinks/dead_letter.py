@@ -31,9 +31,11 @@ def write_dead_letters(dead_letters: DataFrame, root: str, run_date: str) -> Non
 
 
 def write_dead_letter_dates(dead_letters: DataFrame, root: str) -> None:
-    """Replace the folders of every ``date`` present in ``dead_letters``."""
+    """Replace the folders of every ``date`` present in ``dead_letters``, with
+    each date's rows gathered into few files."""
     (
         dead_letters.select(*DEAD_LETTER_FIELDS, "date")
+        .hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")

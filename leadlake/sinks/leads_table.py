@@ -27,9 +27,12 @@ def write_leads_partition(records: DataFrame, root: str, run_date: str) -> None:
 
 
 def write_leads_partitions(records: DataFrame, root: str) -> None:
-    """Replace the partitions of every date present in ``records``."""
+    """Replace the partitions of every date present in ``records``.  Rows are
+    gathered by date first, large dates over several tasks, so that a date gets
+    files sized to its data and not one from every task."""
     (
         records.select(*UNIFIED_NAMES)
+        .hint("rebalance", "processing_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("processing_date")

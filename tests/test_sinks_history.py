@@ -1,12 +1,13 @@
 import json
 import os
 
+from pyspark.sql import functions as F
 
 from leadlake.plans import history as hist
 from leadlake.plans.daily import plan_daily
 from leadlake.plans.run import backfill
 from leadlake.sinks.dead_letter import read_dead_letters, write_dead_letters
-from leadlake.sinks.leads_table import read_leads_table, write_leads_partition
+from leadlake.sinks.leads_table import read_leads_table, write_leads_partition, write_leads_partitions
 from tests.helpers import crm_rows, ga4_rows, inputs, rows_of
 
 
@@ -34,6 +35,15 @@ def test_partition_rerun_replaces_only_its_date(spark, scratch):
     assert table.columns[-2:] == ["processing_date", "pipeline_run_id"]
 
 
+def test_many_dates_are_written_without_a_file_from_every_task(spark, scratch):
+    ga4 = ga4_rows(spark, [_line(f"u{n}") for n in range(40)], dt="2026-04-13")
+    ga4 = ga4.unionByName(ga4.withColumn("dt", F.lit("2026-04-14")))
+    records = plan_daily(inputs(spark, ga4=ga4), ["2026-04-13", "2026-04-14"]).records().repartition(16)
+    write_leads_partitions(records, f"{scratch}/leads")
+    table = read_leads_table(spark, f"{scratch}/leads")
+    assert table.count() == 80 and len(table.inputFiles()) == 2
+
+
 def test_dead_letter_files_keep_nulls_and_rerun(spark, scratch):
     crm = crm_rows(spark, [(1, "", "c1", None, None, None, None, None)], snapshot="2026-04-06")
     i = inputs(spark, crm=crm, ga4=ga4_rows(spark, [_line("a")]))
