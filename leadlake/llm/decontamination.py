@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake.llm.batches import row_key
+
 #: The window positions that each mask compares; both span eight words.
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
 SPAN = 8
@@ -99,10 +101,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold benchmark passages.  Rows that
-    repeat a contaminated document's id go with it."""
-    gone = contaminated(docs, benchmark, doc_id, text=text).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs[doc_id].eqNullSafe(gone["_gone"]), "left_anti")
+    """``docs`` without the documents that hold benchmark passages.  Rows
+    without an id, or with the same one, are judged each by its own text."""
+    rows = docs.select(row_key(doc_id, text).alias("row"), text)
+    gone = contaminated(rows, benchmark, "row", text=text).select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, row_key(doc_id, text) == gone["_gone"], "left_anti")
 
 
 def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -49,3 +49,12 @@ def test_case_and_punctuation_do_not_matter_and_tables_may_be_empty(spark):
     assert [(r.doc_id, r.item_id, r.agreeing, r.aligned, r.position) for r in row] == [(0, 1, 13, 13, 1)]
     assert contaminated(docs.where("false"), benchmark).count() == 0
     assert drop_contaminated(docs, benchmark.where("false")).count() == 2
+
+
+def test_clean_rows_stay_beside_contaminated_ones_of_the_same_or_no_id(spark):
+    rng = random.Random(4)
+    item, clean, other = prose(rng, 20), prose(rng, 40), prose(rng, 40)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = [(None, f"see {item} there"), (None, clean), (None, None), (5, f"again {item}"), (5, other)]
+    kept = drop_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(None, clean), (None, None), (5, other)} and len(kept) == 3
