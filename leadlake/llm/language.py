@@ -5,6 +5,11 @@ hashed 1- to 3-grams.  Its matrix has a fixed number of buckets, so it can be
 broadcast whatever the size of the corpus.  Texts are scored in batches: the
 n-grams of many texts are hashed at once, and each text sums the matrix rows
 of the buckets that it has.
+
+The posterior only compares languages: over hundreds of n-grams it goes to 1
+for one of them, whatever the text is.  Whether a text is in that language at
+all shows in its fit, the mean log probability of its n-grams, against a floor
+that is learned from the labelled texts of the language.
 """
 
 from __future__ import annotations
@@ -26,6 +31,9 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 16
 #: Labelled rows to learn from, per language: a bounded sample suffices.
 SAMPLE_ROWS = 4_000
+#: A language's floor lies this far below the fit that nine tenths of its
+#: labelled texts reach: n-grams are then e^4, or 55, times less likely.
+FLOOR_MARGIN = 4.0
 _GAP = np.uint32(32)
 
 
@@ -69,29 +77,58 @@ def ngram_buckets(texts: list[str], buckets: int = BUCKETS) -> tuple[np.ndarray,
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, their log priors and log probabilities per bucket."""
+    """Languages, their log priors, log probabilities per bucket, and the
+    (smoothed) numbers of n-grams that these come from."""
 
     languages: tuple[str, ...]
     priors: np.ndarray
     weights: np.ndarray  # buckets x languages
+    totals: np.ndarray
 
-    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of every text and its posterior probability.
-        A text without letters, or a model without languages, gives
-        ``und`` and 0."""
+    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The likeliest language of every text, its posterior probability,
+        and the text's fit: the mean log probability of its n-grams in that
+        language.  A text without letters, or a model without languages, gives
+        ``und``, 0 and minus infinity."""
         if not self.languages or not texts:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.full(len(texts), -np.inf)
         bucket, count = ngram_buckets(texts, len(self.weights))
         sums = np.zeros((len(texts), len(self.languages)))
         some = count > 0
         if some.any():
             sums[some] = np.add.reduceat(self.weights[bucket], (np.cumsum(count) - count)[some], axis=0, dtype=np.float64)
+        best = (sums + self.priors).argmax(axis=1)
+        fit = sums[np.arange(len(texts)), best] / np.maximum(count, 1)
         sums += self.priors
         sums -= sums.max(axis=1, keepdims=True)
-        best = sums.argmax(axis=1)
         score = 1 / np.exp(sums).sum(axis=1)
         names = [self.languages[b] if s else UNDETERMINED for b, s in zip(best, some)]
-        return names, np.where(some, score, 0.0)
+        return names, np.where(some, score, 0.0), np.where(some, fit, -np.inf)
+
+    def fit_without(self, text: str, language: str) -> float | None:
+        """The fit in ``language`` of a text that the model learned from, as
+        if it had not; null for a text without letters."""
+        bucket, own = np.unique(ngram_buckets([text], len(self.weights))[0], return_counts=True)
+        if not len(own):
+            return None
+        at = self.languages.index(language)
+        total = self.totals[at]
+        others = np.exp(self.weights[bucket, at].astype(np.float64)) * total - own
+        # Rounding aside, every bucket keeps what smoothing gave it.
+        least = np.exp(float(self.weights[:, at].min())) * total
+        return float(own @ np.log(np.maximum(others, least) / (total - own.sum())) / own.sum())
+
+
+def _sample(labelled: DataFrame, text: str, lang: str, sample_rows: int) -> tuple[DataFrame, dict[str, int]]:
+    """About ``sample_rows`` rows ``(text, lang)`` of every language, chosen by
+    a hash of the text, and how many rows each language has in all."""
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not sizes:
+        return rows, sizes
+    shares = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, sample_rows / n))))
+    place = F.pmod(F.xxhash64("text", F.lit("language sample")), F.lit(1 << 20)) / (1 << 20)
+    return rows.where(place < F.element_at(shares, F.col("lang"))), sizes
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = SAMPLE_ROWS, smoothing: float = 0.5) -> LanguageModel:
@@ -101,13 +138,9 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
     hash of the text, so that a run repeated on the same rows learns the same.
     """
     bound_batches(labelled.sparkSession)
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sample, sizes = _sample(labelled, text, lang, sample_rows)
     if not sizes:
-        return LanguageModel((), np.zeros(0), np.zeros((BUCKETS, 0), np.float32))
-    shares = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, sample_rows / n))))
-    place = F.pmod(F.xxhash64("text", F.lit("language sample")), F.lit(1 << 20)) / (1 << 20)
-    sample = rows.where(place < F.element_at(shares, F.col("lang")))
+        return LanguageModel((), np.zeros(0), np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}
@@ -128,23 +161,47 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
     table = np.full((BUCKETS, len(languages)), smoothing)
     table[found["bucket"], [languages.index(x) for x in found["lang"]]] += found["n"]
     rows_of = np.array([sizes[x] for x in languages], float)
-    return LanguageModel(languages, np.log(rows_of / rows_of.sum()), np.log(table / table.sum(axis=0)).astype(np.float32))
+    totals = table.sum(axis=0)
+    return LanguageModel(languages, np.log(rows_of / rows_of.sum()), np.log(table / totals).astype(np.float32), totals)
+
+
+def language_floors(labelled: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang", sample_rows: int = SAMPLE_ROWS) -> dict[str, float]:
+    """The lowest fit that a text of each language may have.
+
+    ``labelled`` and ``sample_rows`` are those that the model was fitted with.
+    Each text is judged by what the others taught, and equal texts count once,
+    so neither a small sample nor a common text raises the floor.
+    """
+    sample, sizes = _sample(labelled, text, lang, sample_rows)
+    if not sizes:
+        return {}
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def fit(texts: pd.Series, langs: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.fit_without(t, x) for t, x in zip(texts, langs)], dtype="float64")
+
+    fits = sample.repartition(16).select("lang", fit("text", "lang").alias("fit")).dropna().distinct()
+    usual = fits.groupBy("lang").agg(F.percentile("fit", F.lit(0.1)).alias("fit")).collect()
+    return dict.fromkeys(model.languages, -np.inf) | {r["lang"]: r["fit"] - FLOOR_MARGIN for r in usual}
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", out: str = "language") -> DataFrame:
-    """``docs`` with a struct column ``out`` of ``lang`` and ``score`` (the
-    posterior, 0 to 1) for every whole text; null texts are ``und`` with 0."""
+    """``docs`` with a struct column ``out`` of ``lang``, ``score`` (the
+    posterior, 0 to 1) and ``fit`` (the mean log probability per n-gram) for
+    every whole text; null texts are ``und`` with 0 and minus infinity."""
     bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, fit double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        names, scores = [], [np.zeros(0)]
+        names, scores, fits = [], [np.zeros(0)], [np.zeros(0)]
         for some in text_groups(pa.array(texts, pa.string()), 1 << 18):
-            found, score = shared.value.predict(some)
+            found, score, fit = shared.value.predict(some)
             names += found
             scores.append(score)
-        return pd.DataFrame({"lang": pd.Series(names, dtype=object), "score": np.concatenate(scores)})
+            fits.append(fit)
+        return pd.DataFrame({"lang": pd.Series(names, dtype=object), "score": np.concatenate(scores), "fit": np.concatenate(fits)})
 
     return docs.withColumn(out, predict(F.col(text)))
 
