@@ -17,6 +17,8 @@ from leadlake.llm.batches import row_key
 from leadlake.session import checkpoint_root
 
 START_CHARS = 256
+#: Keys of repeated rows that are broadcast; more are joined by shuffle.
+BROADCAST_ROWS = 500_000
 
 
 def normalised(text: str) -> Column:
@@ -55,12 +57,30 @@ def duplicate_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     return members.join(groups.where("group_size > 1"), "text_sha256").select("row", "doc_id", "keep_id", "group_size", "text_sha256")
 
 
+def drop_repeated_rows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of all that repeat both id and text, null or not.
+
+    Only rows that do repeat are grouped, and partly before they are moved.
+    """
+    checkpoint_root(docs.sparkSession)
+    key = row_key(doc_id, text)
+    again = docs.groupBy(key.alias("_again")).count().where("count > 1").select("_again").checkpoint()
+    many = again.count()
+    if not many:
+        return docs
+    again = F.broadcast(again) if many <= BROADCAST_ROWS else again
+    single = docs.join(again, key == again["_again"], "left_anti")
+    return single.unionByName(docs.join(again, key == again["_again"], "left_semi").dropDuplicates([doc_id, text]))
+
+
 def drop_duplicate_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text a row of a smaller id has too.
-    Rows that repeat both id and text stay or go together."""
-    gone = duplicate_texts(docs, doc_id, text).where(~F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    gone = gone.select(F.col("row").alias("_gone"))
-    return docs.join(gone, row_key(doc_id, text) == gone["_gone"], "left_anti")
+    """One row of ``docs`` for every normalised text: one of the smallest id,
+    or one without an id if no row of the text has any."""
+    found = duplicate_texts(docs, doc_id, text)
+    # Rows of the same id, or of none, may differ in white space alone.
+    smallest = found.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("text_sha256").agg(F.min("row").alias("_stays"))
+    gone = found.join(smallest, F.col("row") == F.col("_stays"), "left_anti").select(F.col("row").alias("_gone"))
+    return drop_repeated_rows(docs, doc_id, text).join(gone, row_key(doc_id, text) == gone["_gone"], "left_anti")
 
 
 def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

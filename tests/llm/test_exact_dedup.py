@@ -26,7 +26,8 @@ def test_groups_equal_brute_force(spark, scratch):
 
 
 def test_repeated_rows_null_ids_and_empty_table(spark):
-    docs = spark.createDataFrame([(None, "x y"), (2, "x  y"), (2, "x  y"), (3, "z"), (None, "q"), (None, "q")], "doc_id long, text string")
+    docs = spark.createDataFrame([(None, "x y"), (2, "x  y"), (2, "x  y"), (3, "z"), (None, "q"), (None, "q"), (None, "m  n"), (None, "m n")], "doc_id long, text string")
     assert {(r.doc_id, r.keep_id, r.group_size) for r in duplicate_texts(docs).collect()} == {(None, 2, 3), (2, 2, 3), (None, None, 2)}
-    assert sorted((r.doc_id or 0, r.text) for r in drop_duplicate_texts(docs).collect()) == [(0, "q"), (0, "q"), (2, "x  y"), (2, "x  y"), (3, "z")]
+    kept = sorted((r.doc_id or 0, " ".join(r.text.split())) for r in drop_duplicate_texts(docs).collect())
+    assert kept == [(0, "m n"), (0, "q"), (2, "x y"), (3, "z")]
     assert drop_duplicate_texts(docs.where("false")).count() == 0
