@@ -2,10 +2,10 @@
 
 Four kinds of details are found by pattern: e-mail addresses, IP addresses,
 card numbers and phone numbers.  Each distinct one is an entity to protect.
-Masking it does not help if a rare name beside it still identifies it, so the
+Masking it does not help if a rare name in its text still identifies it, so the
 corpus itself tells which terms do: the pointwise mutual information of a term
 and an entity, divided by the information content of the entity, is the share
-of the entity's identity that the term discloses.  Terms beside an entity that
+of the entity's identity that the term discloses.  Terms in an entity's texts that
 disclose more than ``DISCLOSURE`` of it are protected wherever they occur;
 ``sanitise`` replaces them, and the details, by their kind.
 """
@@ -32,7 +32,6 @@ _PATTERNS = {
 _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){15}", "phone": r"\+[0-9]"}
 KINDS = tuple(_PATTERNS)
 
-CONTEXT_CHARS = 60
 MIN_TEXTS = 3
 DISCLOSURE = 0.9
 #: Candidate terms that are broadcast; more are joined by shuffle.
@@ -88,25 +87,24 @@ def disclosing_terms(marked: DataFrame, min_texts: int = MIN_TEXTS, disclosure:
     share of an entity's identity that each discloses.
 
     ``marked`` has the columns ``text`` and ``details`` (``contact_spans``).
-    Equal texts count once.  A term needs ``min_texts`` different texts in
-    which it stands within ``CONTEXT_CHARS`` of the entity.
+    Equal texts count once.  A term needs ``min_texts`` different texts that
+    hold the entity too, however far from it.
     """
     texts = marked.where("text IS NOT NULL").select("text", "details", F.xxhash64("text").alias("copy"))
     total = texts.select("copy").distinct().count()
-    near = texts.select("copy", "text", F.explode("details").alias("d")).select(
-        "copy",
-        F.xxhash64(F.lower("d.value")).alias("entity"),
-        F.concat_ws(
-            " ",
-            F.substring("text", F.greatest(F.lit(1), F.col("d.start") + 1 - CONTEXT_CHARS), F.least(F.lit(CONTEXT_CHARS), F.col("d.start"))),
-            F.substring("text", F.col("d.end") + 1, F.lit(CONTEXT_CHARS)),
-        ).alias("context"),
-    )
-    entities = near.select("entity", "copy").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    beside = near.select("copy", "entity", F.explode(_terms(F.col("context"))).alias("term")).distinct()
-    # A term is in at least as many texts as it is in beside any entity, which
+    holders = texts.select("copy", F.explode("details.value").alias("value")).select("copy", F.xxhash64(F.lower("value")).alias("entity")).distinct()
+    # An entity in fewer texts than a term needs cannot have one.
+    entities = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= min_texts).checkpoint()
+    holders = holders.join(entities, "entity").checkpoint()
+    # Of all details only e-mail addresses have letters; their own are no terms.
+    outside = F.regexp_replace("text", _PATTERNS["email"], " ")
+    beside = texts.join(holders.select("copy").distinct(), "copy", "left_semi").select("copy", F.explode(_terms(outside)).alias("term")).distinct()
+    # A term is in at least as many texts as it is in with any entity, which
     # bounds what it can disclose and rules out common words before the count.
-    beside_any = beside.select("term", "copy").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_beside"))
+    most = F.col("n_entity") * F.pow(F.lit(float(total)) / F.col("n_entity"), F.lit(1 - disclosure))
+    limit = entities.agg(F.max(most)).first()[0] or 0.0
+    beside_any = beside.groupBy("term").agg(F.count(F.lit(1)).alias("n_beside")).where(F.col("n_beside") <= limit * (1 + 1e-9)).checkpoint()
+    beside_any = F.broadcast(beside_any) if beside_any.count() <= BROADCAST_TERMS else beside_any
     information = F.log(F.lit(float(total)) / F.col("n_entity"))
 
     def share(n_term: str) -> Column:
@@ -114,11 +112,12 @@ def disclosing_terms(marked: DataFrame, min_texts: int = MIN_TEXTS, disclosure:
         return F.when(information > 0, shared / information)
 
     pairs = (
-        beside.groupBy("term", "entity")
+        beside.join(beside_any, "term")
+        .join(holders, "copy")
+        .where(F.col("n_beside") <= most * (1 + 1e-9))
+        .groupBy("term", "entity", "n_beside", "n_entity")
         .agg(F.count(F.lit(1)).alias("n_both"))
         .where(F.col("n_both") >= min_texts)
-        .join(beside_any, "term")
-        .join(entities, "entity")
         .where(share("n_beside") >= disclosure)
         .checkpoint()
     )

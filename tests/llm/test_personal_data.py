@@ -67,5 +67,13 @@ def test_a_name_that_gives_an_address_away_is_found(spark):
     assert rows[4].sanitised.endswith(" <term> called") and rows[5].sanitised == "no name here"
 
 
+def test_a_name_far_from_the_address_is_found(spark):
+    # The name and the address are made up for the test.
+    rng = random.Random(11)
+    texts = [f"Quillfeather {prose(rng, 60)} q.f@example.com {prose(rng, 20)}" for _ in range(4)] + [prose(rng, 20) for _ in range(60)]
+    rows = {r.doc_id: r for r in personal_spans(documents(spark, texts)).collect()}
+    assert [{s.value for s in rows[i].terms} for i in (0, 3, 4)] == [{"Quillfeather"}, {"Quillfeather"}, set()]
+
+
 def test_empty_table(spark):
     assert personal_spans(documents(spark, ["x"]).where("false")).count() == 0
