@@ -1,11 +1,11 @@
 """Removal of passages that other documents, or the same one, contain too.
 
-Documents are parsed in the manner of relative Lempel-Ziv compression: the
-reference is the whole corpus, cut into content-defined blocks and indexed by
-hash, and each document is factored greedily into the longest runs of blocks
-that the index holds more than once.  A factor of ``min_words`` words or more
-is a duplicate span.  Where a factor ends, inside a block, the windows across
-its boundary are checked one by one, so spans are exact to the word.
+Every window of ``min_words`` words that the corpus holds more than once is a
+duplicate span; ``repeats`` finds them by grouping hashed, content-defined
+blocks, and single windows at the edges of copied stretches, so spans are exact
+to the word.  Documents are not factored in the manner of Lempel-Ziv: that
+needs one index of the whole corpus that every document is looked up in step by
+step, while groups are formed by shuffles alone and cover the same passages.
 """
 
 from __future__ import annotations
