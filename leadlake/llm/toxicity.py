@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from leadlake.llm.batches import bound_batches
 from leadlake.llm.words import text_groups
+from leadlake.session import checkpoint_root
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -32,6 +33,8 @@ DISCOUNT = 0.75
 SLOTS = 1 << 22
 #: Texts, of those that the models do not learn from, that fit the curve.
 CALIBRATION_TEXTS = 50_000
+#: Labels that are broadcast to the texts; more are joined by shuffle.
+BROADCAST_LABELS = 5_000_000
 _GAP = np.uint64(32)
 _OTHER = 0xFFFF
 _GROUP = 1 << 19
@@ -175,6 +178,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     scores 0.5.
     """
     bound_batches(labelled.sparkSession)
+    checkpoint_root(labelled.sparkSession)
     rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where("text IS NOT NULL AND label IN (0, 1)")
     aside = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
 
@@ -182,7 +186,8 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     def slot(grams: pd.Series) -> pd.Series:
         return pd.Series(_slot(grams.to_numpy().view(np.uint64)))
 
-    slots = class_ratios(gram_counts(rows.where(~aside), "text", "label")).groupBy(slot("gram").alias("slot")).agg(F.avg("ratio").alias("ratio"))
+    counts = gram_counts(rows.where(~aside), "text", "label").checkpoint()
+    slots = class_ratios(counts).groupBy(slot("gram").alias("slot")).agg(F.avg("ratio").alias("ratio"))
     found, ratios = slots.toPandas(), np.full(SLOTS, np.nan, np.float32)
     ratios[found["slot"].to_numpy(np.int64)] = found["ratio"]
     model = ToxicityModel(ratios)
@@ -223,7 +228,8 @@ def toxic_documents(spark: SparkSession, sf_dir: str, threshold: float = 0.7) ->
     """The toxicity of every document, by a model of the labelled documents
     that are not held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(labels.where(~held_out()), "doc_id"))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic").where(~held_out() & F.col("toxic").isin(0, 1))
+    few = labels.limit(BROADCAST_LABELS + 1).count() <= BROADCAST_LABELS
+    model = fit_toxicity(docs.join(F.broadcast(labels) if few else labels, "doc_id"))
     scored = score_toxicity(docs, model, out="score")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
