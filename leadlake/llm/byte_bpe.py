@@ -5,6 +5,8 @@ of a batch are encoded together.  Words of similar length form the rows of a
 padded numpy matrix, one token id per cell.  In every round each row merges
 its leftmost pair of minimum rank, found through a hashed table of all pairs
 that have a rank, and the row is compacted; rows without such a pair are done.
+Compacting a row costs its length, so a very long word, such as a text without
+spaces, keeps its pairs in a heap instead and merges them in the same order.
 """
 
 from __future__ import annotations
@@ -13,22 +15,24 @@ import base64
 import hashlib
 import os
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.llm.batches import bound_batches
-from leadlake.llm.words import WordEncoder, text_groups, within
+from leadlake.llm.words import WordEncoder, column_groups, within
 
 #: How byte-level vocabularies of this family split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = np.int32(2**31 - 1)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_CELLS = 1 << 20
+_CELLS = 1 << 19
+#: Words of more bytes are merged by heap.
+LONG_WORD = 1 << 10
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -46,7 +50,7 @@ class ByteBPE:
 
     def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
         self.tokens, self.split = tokens, regex.compile(pattern)
-        rank = {t: i for i, t in enumerate(tokens)}
+        self.rank = rank = {t: i for i, t in enumerate(tokens)}
         self.of_byte = np.array([rank[bytes([b])] for b in range(256)], np.int32)
         pairs = [
             (rank[t[:k]] << 32 | rank[t[k:]], i)
@@ -121,6 +125,32 @@ class ByteBPE:
             ranks[before, at[before] - 1] = self._rank(work[before, at[before] - 1], best[before])
             ranks[after, at[after]] = self._rank(best[after], work[after, at[after] + 1])
 
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """Merge one long word; the leftmost pair of minimum rank comes first."""
+        tokens, rank, end = self.tokens, self.rank, len(ids)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+
+        def pair(left: int) -> tuple[int, int, int, int] | None:
+            right = after[left]
+            if left >= 0 and right < end and (found := rank.get(tokens[ids[left]] + tokens[ids[right]])) is not None:
+                return found, left, ids[left], ids[right]
+
+        heap = [p for p in map(pair, range(end)) if p]
+        heapify(heap)
+        while heap:
+            merged, left, one, two = heappop(heap)
+            right = after[left]
+            # A pair is out of date once either of its tokens has been merged.
+            if ids[left] != one or right >= end or ids[right] != two:
+                continue
+            ids[left], ids[right], after[left] = merged, -1, after[right]
+            if after[right] < end:
+                before[after[right]] = left
+            for changed in (before[left], left):
+                if changed >= 0 and (new := pair(changed)):
+                    heappush(heap, new)
+        return [i for i in ids if i >= 0]
+
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each word has."""
         length = np.array([len(w) for w in words], np.int64)
@@ -128,6 +158,11 @@ class ByteBPE:
         raw = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
         order = np.argsort(length, kind="stable")
         count, out, done = length.copy(), raw.copy(), 0
+        for word in order[np.searchsorted(length[order], LONG_WORD, "right") :]:
+            ids = self._merge_long(raw[start[word] : start[word] + length[word]].tolist())
+            out[start[word] : start[word] + len(ids)] = ids
+            count[word] = len(ids)
+        order = order[: np.searchsorted(length[order], LONG_WORD, "right")]
         while done < len(order):
             shortest = max(1, int(length[order[done]]))
             longest = int(np.searchsorted(length[order], shortest + shortest // 4, "right"))
@@ -153,10 +188,10 @@ class ByteBPE:
         ends = np.concatenate(([0], np.cumsum(count[piece])))[np.cumsum([0, *map(len, pieces)])]
         return ids[np.repeat(begin[piece], count[piece]) + within(count[piece])], np.diff(ends)
 
-    def decode(self, ids: np.ndarray) -> bytes:
+    def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes that the ids stand for."""
         count = self.size[ids]
-        return self.text[np.repeat(self.at[ids], count) + within(count)].tobytes()
+        return self.text[np.repeat(self.at[ids], count) + within(count)]
 
 
 @lru_cache(maxsize=2)
@@ -173,25 +208,26 @@ def encode_documents(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTE
     bound_batches(docs.sparkSession)
     tokens = docs.sparkSession.sparkContext.broadcast(tuple(read_ranks(rank_file)))
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
         coder, out = _coder(tokens.value, pattern), []
-        for some in text_groups(pa.array(texts, pa.string())):
-            found, count = coder.encode(some)
-            out += np.split(found, np.cumsum(count)[:-1])
-        return pd.Series(out, dtype=object)
+        for some in column_groups(texts):
+            found, ends = coder.encode(some)
+            out.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.int32())))
+        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
-    return docs.withColumn(ids, encode(F.col(text)))
+    # Spark repeats a deterministic function for every use of its result.
+    return docs.withColumn(ids, encode.asNondeterministic()(F.col(text)))
 
 
 def decode_documents(docs: DataFrame, rank_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that the ids of every row stand for."""
     tokens = docs.sparkSession.sparkContext.broadcast(tuple(read_ranks(rank_file)))
 
-    @F.pandas_udf("binary")
-    def decode(rows: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def decode(rows: pa.Array) -> pa.Array:
         coder = _coder(tokens.value, SPLIT_PATTERN)
-        return pd.Series([coder.decode(np.asarray(r, np.int64)) for r in rows], dtype=object)
+        return pa.array([coder.decode(row.values.to_numpy()).tobytes() if row.is_valid else None for row in rows], pa.binary())
 
     return docs.withColumn(text, decode(F.col(ids)))
 
@@ -202,9 +238,9 @@ def token_digests(spark: SparkSession, sf_dir: str, rank_file: str | None = None
     bytes.  The rank file defaults to the one in ``TOKENIZER_DIR``."""
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
-    @F.pandas_udf("string")
-    def digest(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda ids: hashlib.sha256(np.asarray(ids, "<u4").tobytes()).hexdigest())
+    @F.arrow_udf("string")
+    def digest(rows: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4").tobytes()).hexdigest() for row in rows], pa.string())
 
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     both = decode_documents(encode_documents(docs, rank_file).drop("text"), rank_file)

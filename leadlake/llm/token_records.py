@@ -25,6 +25,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import lru_cache
 from itertools import accumulate, chain
 from zlib import crc32
@@ -37,11 +38,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.llm.batches import bound_batches, map_rows
-from leadlake.llm.words import WordEncoder, text_groups
+from leadlake.llm.words import WordEncoder, column_groups
 from leadlake.session import work_folder
 
 #: Stands for a missing document id in an index file.
 NO_ID = -(2**63)
+#: Record files that a task of a shuffled read keeps open.
+OPEN_FILES = 64
 _HEAD = struct.Struct("<QI")
 _FOOT = struct.Struct("<I")
 
@@ -104,7 +107,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_json: str, end_i
     tokenizer = spark.sparkContext.broadcast(tokenizer_json)
     ordered = (
         docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-        .repartitionByRange("doc_id")
+        .repartitionByRange("doc_id", F.xxhash64("text"))
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
     )
 
@@ -120,13 +123,13 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_json: str, end_i
         with store.open_output_stream(f"{root}/{name}.records") as out:
             for batch in batches:
                 ids_of_docs = iter(batch["doc_id"].to_pylist())
-                for texts in text_groups(batch["text"]):
-                    ids, count = encode(texts)
-                    for some in np.split(ids.astype(kind), np.cumsum(count)[:-1]):
-                        this = next(ids_of_docs)
+                for texts in column_groups(batch["text"]):
+                    ids, ends = encode(texts)
+                    payload, ends = ids.astype(kind).tobytes(), (ends * kind.itemsize).tolist()
+                    for begin, end, this in zip(ends, ends[1:], ids_of_docs):
                         index.append((NO_ID if this is None else this, at, tokens))
-                        at += write_record(out, some.tobytes() + kind.type(end_id).tobytes())
-                        tokens += len(some) + 1
+                        at += write_record(out, payload[begin:end] + kind.type(end_id).tobytes())
+                        tokens += (end - begin) // kind.itemsize + 1
         if index:
             with store.open_output_stream(f"{root}/{name}.index") as out:
                 out.write(np.array(index, "<i8").tobytes())
@@ -161,6 +164,42 @@ def read_token_records(manifest: DataFrame) -> DataFrame:
     return map_rows(listed, read, "doc_id long, start long, token_ids binary", size=512)
 
 
+def record_index(manifest: DataFrame) -> DataFrame:
+    """``(doc_id, path, at, id_bytes)`` of every record, from the index files
+    alone: ``at`` is the byte in the file ``path`` at which it begins."""
+
+    def read(files: Iterator[dict]) -> Iterator[tuple]:
+        for file in files:
+            store, path = _files(file["path"])
+            with store.open_input_stream(f"{path}.index") as data:
+                for doc, at, _ in np.frombuffer(data.read(), "<i8").reshape(-1, 3).tolist():
+                    yield None if doc == NO_ID else doc, file["path"], at, file["id_bytes"]
+
+    files = manifest.select("path", "id_bytes").repartition("path")
+    return map_rows(files, read, "doc_id long, path string, at long, id_bytes long")
+
+
+def read_records_at(wanted: DataFrame) -> DataFrame:
+    """``(doc_id, token_ids)`` of the records that rows of ``record_index``
+    name, in the order of these rows: shuffle or sample the index and only those
+    records are read."""
+
+    def read(rows: Iterator[dict]) -> Iterator[tuple]:
+        with ExitStack() as opened:
+            files: dict[str, pa.NativeFile] = {}
+            for row in rows:
+                if (name := row["path"]) not in files:
+                    if len(files) == OPEN_FILES:
+                        files.pop(next(iter(files))).close()
+                    store, path = _files(name)
+                    files[name] = opened.enter_context(store.open_input_file(f"{path}.records"))
+                files[name].seek(row["at"])
+                ids = np.frombuffer(next(read_records(files[name])), f"<u{row['id_bytes']}").astype("<u4")
+                yield row["doc_id"], ids.tobytes()
+
+    return map_rows(wanted.select("doc_id", "path", "at", "id_bytes"), read, "doc_id long, token_ids binary", size=512)
+
+
 def record_digests(spark: SparkSession, sf_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """All documents written as token records and read back: where each
     starts in the stream of ids, its number of ids and their CRC-32.  The
