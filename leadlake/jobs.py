@@ -19,13 +19,14 @@ from leadlake.operators import quality
 from leadlake.operators.attribution import enrich_leads, first_touch
 from leadlake.operators.classify import classify
 from leadlake.operators.normalize import conform_leads, normalize_adobe, normalize_ga4
-from leadlake.plans import exports, traffic
+from leadlake.plans import audience, exports, traffic
 from leadlake.plans import history as hist
 from leadlake.plans import lead_journeys as journeys
 from leadlake.plans.approximate import approx_distinct_users_by_campaign, approx_sessions_percentiles, heavy_campaigns
 from leadlake.plans.attribution_history import enrich_leads_history, first_touch_history
 from leadlake.plans.conversion import fit_and_score
-from leadlake.plans.daily import build_analytics, plan_daily, unlisted_user_ids
+from leadlake.plans.daily import build_analytics, dead_letters_between, plan_daily, unlisted_user_ids
+from leadlake.plans.id_repair import lead_id_typos
 from leadlake.plans.identity import identity_clusters
 from leadlake.plans.reprocess import readmit_recovered, reprocess_dead_letters
 from leadlake.plans.spend import campaign_cost_per_lead, update_spend_table, upsert_spend
@@ -46,6 +47,8 @@ from leadlake.sources.tables import Inputs
 DEFAULT_RUN_DATE = "2026-04-13"
 SECOND_RUN_DATE = "2026-04-14"
 DEFAULT_RULE_SET = "default"
+# First and last run date of jobs that cover many dates without reading exports.
+DEFAULT_SPAN = ("2026-03-02", "2026-04-26")
 
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
@@ -287,16 +290,15 @@ def daily_dead_letters(spark: SparkSession, folder: str, run_date: str = DEFAULT
 
 
 def _write_all_dead_letters(spark: SparkSession, folder: str) -> str:
-    """Write every export date's dead letters in one job and return the root.
-    Dead letters need only the CRM lines and each date's snapshot, so no
-    analytics payload is parsed."""
+    """Write the dead letters of every date of the default span in one job and
+    return the root.  Only the CRM lines are read."""
     root = f"{work_folder(spark, 'dead-letter')}/dead_letter"
-    write_dead_letter_dates(plan_daily(_inputs(spark, folder), None).dead_letters(), root)
+    write_dead_letter_dates(dead_letters_between(_inputs(spark, folder).crm_snapshots, *DEFAULT_SPAN), root)
     return root
 
 
 def _all_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """Dead letters written for every export date, read back from their folders."""
+    """Dead letters written for every date of the span, read back from their folders."""
     return read_dead_letters(spark, _write_all_dead_letters(spark, folder))
 
 
@@ -612,3 +614,30 @@ def export_completeness(spark: SparkSession, folder: str) -> DataFrame:
 def campaign_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Shared identified users for every pair of campaigns."""
     return exports.campaign_audience_overlap(analytics_all_dates(spark, folder))
+
+
+def touches_before_status_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaigns that leads met in the two weeks before their status changed."""
+    i = _inputs(spark, folder)
+    return journeys.touches_before_status_change(_history(i), build_analytics(i))
+
+
+def time_to_conversion(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET) -> DataFrame:
+    """The share of leads that have converted by each week of age."""
+    i = _inputs(spark, folder)
+    return journeys.time_to_conversion(_history(i), load_rule_set(i.lead_rules, rule_set).converted_statuses)
+
+
+def unmatched_lead_id_typos(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest unmatched leads whose id is one typing error from a known one."""
+    i = _inputs(spark, folder)
+    return lead_id_typos(_latest_leads(i), build_analytics(i))
+
+
+def audience_reach_by_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each date's audience sketches, then answer the 7 and 28 days up to
+    every date from them."""
+    root = f"{work_folder(spark, 'audience')}/summaries"
+    audience.store_audience_summaries(analytics_all_dates(spark, folder), root)
+    summaries = audience.read_audience_summaries(spark, root)
+    return audience.audience_reach(summaries, audience.trailing_spans(summaries))

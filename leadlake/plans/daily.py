@@ -93,6 +93,19 @@ def snapshots_for_dates(run_dates: DataFrame, crm_snapshots: DataFrame) -> DataF
     )
 
 
+def dead_letters_between(crm_snapshots: DataFrame, first: str, last: str) -> DataFrame:
+    """The dead letters of every calendar date from ``first`` to ``last``, with
+    ``date`` = run date: those of the newest snapshot on or before it.  A date
+    counts whether or not any analytics were exported on it."""
+    spark = crm_snapshots.sparkSession
+    dates = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(first)), F.to_date(F.lit(last)))).alias("day"))
+    runs = snapshots_for_dates(dates.select(F.date_format("day", "yyyy-MM-dd").alias("run_date")), crm_snapshots)
+    # One row per calendar date, whatever the size of the data.
+    runs = F.broadcast(runs.where("snapshot_date IS NOT NULL"))
+    found = crm_dead_letters(crm_snapshots).join(runs, "snapshot_date")
+    return found.select("reason", "source_system", "raw_record", "error_timestamp", F.col("run_date").alias("date"))
+
+
 @dataclass
 class DailyPlan:
     """Lazy frames of one daily run over a set of run dates.

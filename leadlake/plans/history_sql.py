@@ -12,14 +12,14 @@ SELECT snapshot_date, analytics_user_id, crm_id, status, date, lead_score, produ
 QUALIFY row_number() OVER (PARTITION BY snapshot_date, crm_id ORDER BY line_no) = 1
 """
 
-_SEQUENCED = f"""
+SEQUENCED_HISTORY = f"""
 SELECT h.*, s.seq FROM ({CRM_HISTORY}) h
 JOIN (SELECT snapshot_date, dense_rank() OVER (ORDER BY snapshot_date) AS seq FROM (SELECT DISTINCT snapshot_date FROM crm_snapshots)) s
 USING (snapshot_date)
 """
 
 NEW_LEADS_PER_SNAPSHOT = f"""
-WITH h AS ({_SEQUENCED}),
+WITH h AS ({SEQUENCED_HISTORY}),
 snaps AS (SELECT DISTINCT snapshot_date, seq FROM h)
 SELECT s.snapshot_date,
   (SELECT count(DISTINCT crm_id) FROM h WHERE h.seq = s.seq) AS leads,
@@ -30,7 +30,7 @@ FROM snaps s
 """
 
 LEAD_STATUS_TRANSITIONS = f"""
-WITH h AS ({_SEQUENCED})
+WITH h AS ({SEQUENCED_HISTORY})
 SELECT c.snapshot_date, p.status AS from_status, c.status AS to_status, count(*) AS leads
 FROM h c JOIN h p ON p.crm_id = c.crm_id AND p.seq = c.seq - 1
 WHERE p.status <> c.status
@@ -45,7 +45,7 @@ QUALIFY row_number() OVER (PARTITION BY crm_id ORDER BY snapshot_date DESC) = 1
 """
 
 LEAD_SCD2_HISTORY = f"""
-WITH h AS ({_SEQUENCED}),
+WITH h AS ({SEQUENCED_HISTORY}),
 marked AS (
   SELECT *, CASE WHEN lag(seq) OVER w = seq - 1
                   AND lag(analytics_user_id) OVER w = analytics_user_id

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from leadlake.schemas import DEAD_LETTER_FIELDS, DEAD_LETTER_SCHEMA
+from leadlake.sinks.partitions import replace_partition
 
 STORED_SCHEMA = StructType(DEAD_LETTER_SCHEMA.fields + [StructField("date", StringType())])
 
@@ -22,12 +23,7 @@ def date_folder(root: str, run_date: str) -> str:
 
 def write_dead_letters(dead_letters: DataFrame, root: str, run_date: str) -> None:
     """Replace the folder of ``run_date`` with these dead letters."""
-    (
-        dead_letters.select(*DEAD_LETTER_FIELDS)
-        .write.mode("overwrite")
-        .option("ignoreNullFields", "false")
-        .json(date_folder(root, run_date))
-    )
+    replace_partition(dead_letters.select(*DEAD_LETTER_FIELDS), root, "date", run_date, "json", ignoreNullFields="false")
 
 
 def write_dead_letter_dates(dead_letters: DataFrame, root: str) -> None:

@@ -1,9 +1,8 @@
 """The leads table: Parquet partitioned by ``processing_date``.
 
-A run replaces exactly its own date.  Writing straight into the date's
-partition folder with overwrite clears it even when the run has no rows
-(dynamic partition overwrite would leave stale rows then), and leaves every
-other date untouched.  Multi-date writes use dynamic partition overwrite, so
+A run replaces exactly its own date, also when it has no rows, and leaves every
+other date untouched.  If it fails while writing, the date keeps its old rows.
+Multi-date writes use dynamic partition overwrite, so
 only the dates present in the output are replaced.
 """
 
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.schemas import UNIFIED_NAMES, UNIFIED_SCHEMA
+from leadlake.sinks.partitions import replace_partition
 
 
 def partition_path(root: str, run_date: str) -> str:
@@ -23,7 +23,7 @@ def write_leads_partition(records: DataFrame, root: str, run_date: str) -> None:
     """Replace partition ``run_date`` of the table at ``root`` with
     ``records`` (creating the table if needed)."""
     rows = records.where(F.col("processing_date") == F.to_date(F.lit(run_date))).drop("processing_date")
-    rows.write.mode("overwrite").parquet(partition_path(root, run_date))
+    replace_partition(rows, root, "processing_date", run_date, "parquet")
 
 
 def write_leads_partitions(records: DataFrame, root: str) -> None:

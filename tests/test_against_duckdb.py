@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from leadlake import jobs
-from leadlake.plans import daily_sql, history_sql
+from leadlake.plans import daily_sql, history_sql, journeys_sql
 
 TABLES = ["ga4_lines", "adobe_sessions", "crm_snapshots", "lead_rules", "tracked_accounts", "campaign_spend"]
 CASES = [
@@ -57,6 +57,9 @@ CASES = [
     ("campaign_lead_funnel", daily_sql.CAMPAIGN_LEAD_FUNNEL_FOR_DAY, jobs.campaign_lead_funnel),
     ("rule_set_comparison", daily_sql.RULE_SET_COMPARISON, jobs.rule_set_comparison),
     ("enrich_leads_history", daily_sql.ENRICHED_LEADS_HISTORY_FOR_DAY, jobs.enriched_leads_history),
+    ("touches_before_status_change", journeys_sql.TOUCHES_BEFORE_STATUS_CHANGE, jobs.touches_before_status_change),
+    ("time_to_conversion", journeys_sql.TIME_TO_CONVERSION, jobs.time_to_conversion),
+    ("lead_id_typos", journeys_sql.LEAD_ID_TYPOS, jobs.unmatched_lead_id_typos),
 ]
 
 
@@ -138,3 +141,14 @@ def test_approximate_queries_within_their_bounds(spark, data_dir):
             target = math.ceil(q * len(group))
             ranks = [i + 1 for i, v in enumerate(group) if v == r[name]]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(group)
+
+
+def test_audience_reach_is_close_to_exact_counts(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    exact = {r[:3]: r[3] for r in con.execute(journeys_sql.AUDIENCE_REACH_BY_SPAN).fetchall()}
+    found = {tuple(r)[:3]: r.reach for r in jobs.audience_reach_by_span(spark, folder).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
