@@ -98,7 +98,8 @@ def disclosing_terms(marked: DataFrame, min_texts: int = MIN_TEXTS, disclosure:
     holders = holders.join(entities, "entity").checkpoint()
     # Of all details only e-mail addresses have letters; their own are no terms.
     outside = F.regexp_replace("text", _PATTERNS["email"], " ")
-    beside = texts.join(holders.select("copy").distinct(), "copy", "left_semi").select("copy", F.explode(_terms(outside)).alias("term")).distinct()
+    # Texts without any detail of their own stay where they are.
+    beside = texts.where(F.size("details") > 0).join(holders.select("copy").distinct(), "copy", "left_semi").select("copy", F.explode(_terms(outside)).alias("term")).distinct()
     # A term is in at least as many texts as it is in with any entity, which
     # bounds what it can disclose and rules out common words before the count.
     most = F.col("n_entity") * F.pow(F.lit(float(total)) / F.col("n_entity"), F.lit(1 - disclosure))
