@@ -24,6 +24,7 @@ from leadlake.plans import history as hist
 from leadlake.plans import lead_journeys as journeys
 from leadlake.plans.approximate import approx_distinct_users_by_campaign, approx_sessions_percentiles, heavy_campaigns
 from leadlake.plans.attribution_history import enrich_leads_history, first_touch_history
+from leadlake.plans.campaign_credit import campaign_removal_effect as credit_by_removal
 from leadlake.plans.conversion import fit_and_score
 from leadlake.plans.daily import build_analytics, dead_letters_between, plan_daily, unlisted_user_ids
 from leadlake.plans.id_repair import lead_id_typos
@@ -31,7 +32,7 @@ from leadlake.plans.identity import identity_clusters
 from leadlake.plans.reprocess import readmit_recovered, reprocess_dead_letters
 from leadlake.plans.spend import campaign_cost_per_lead, update_spend_table, upsert_spend
 from leadlake.plans.run import backfill, run_daily
-from leadlake.schemas import DEAD_LETTER_REASONS, TIERS, UNIFIED_NAMES
+from leadlake.schemas import CONVERTED, DEAD_LETTER_REASONS, TIERS, UNIFIED_NAMES
 from leadlake.session import work_folder
 from leadlake.sinks.dead_letter import dead_letter_report as sink_dead_letter_report
 from leadlake.sinks.dead_letter import read_dead_letters, replace_dead_letters, write_dead_letter_dates, write_dead_letters
@@ -641,3 +642,10 @@ def audience_reach_by_span(spark: SparkSession, folder: str) -> DataFrame:
     audience.store_audience_summaries(analytics_all_dates(spark, folder), root)
     summaries = audience.read_audience_summaries(spark, root)
     return audience.audience_reach(summaries, audience.trailing_spans(summaries))
+
+
+def campaign_removal_effect(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET) -> DataFrame:
+    """Each campaign's credit by the conversions that would be lost without it."""
+    i = _inputs(spark, folder)
+    leads = classify(_latest_leads(i), load_rule_set(i.lead_rules, rule_set))
+    return credit_by_removal(leads, build_analytics(i), F.col("lead_classification") == CONVERTED)
