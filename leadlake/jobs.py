@@ -29,6 +29,7 @@ from leadlake.plans.conversion import fit_and_score
 from leadlake.plans.daily import build_analytics, dead_letters_between, plan_daily, unlisted_user_ids
 from leadlake.plans.id_repair import lead_id_typos
 from leadlake.plans.identity import identity_clusters
+from leadlake.plans.levels import daily_sessions, traffic_levels
 from leadlake.plans.reprocess import readmit_recovered, reprocess_dead_letters
 from leadlake.plans.spend import campaign_cost_per_lead, update_spend_table, upsert_spend
 from leadlake.plans.run import backfill, run_daily
@@ -649,3 +650,8 @@ def campaign_removal_effect(spark: SparkSession, folder: str, rule_set: str = DE
     i = _inputs(spark, folder)
     leads = classify(_latest_leads(i), load_rule_set(i.lead_rules, rule_set))
     return credit_by_removal(leads, build_analytics(i), F.col("lead_classification") == CONVERTED)
+
+
+def traffic_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of steady daily traffic per account and source."""
+    return traffic_levels(daily_sessions(_inputs(spark, folder)))
