@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of words that a worker remembers before it starts anew.
-KNOWN_BYTES = 128 << 20
+KNOWN_BYTES = 64 << 20
 #: What a remembered word costs beside its own bytes, roughly.
 _WORD_COST = 150
 
