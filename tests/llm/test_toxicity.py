@@ -67,7 +67,7 @@ def test_ratios_equal_a_plain_model(spark):
         for c in classes:
             same = [n for g, n in c.items() if g[:-1] == context]
             left.append(0.75 * len(same) / sum(same) if same else 1)
-        assert found[packed(context + "￿")] == pytest.approx(math.log(left[1] / left[0]))
+        assert found[packed(context + "\uffff")] == pytest.approx(math.log(left[1] / left[0]))
 
 
 def test_odd_texts_and_labels(spark):
