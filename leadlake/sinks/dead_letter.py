@@ -17,10 +17,6 @@ from leadlake.sinks.partitions import replace_partition
 STORED_SCHEMA = StructType(DEAD_LETTER_SCHEMA.fields + [StructField("date", StringType())])
 
 
-def date_folder(root: str, run_date: str) -> str:
-    return f"{root.rstrip('/')}/date={run_date}"
-
-
 def write_dead_letters(dead_letters: DataFrame, root: str, run_date: str) -> None:
     """Replace the folder of ``run_date`` with these dead letters."""
     replace_partition(dead_letters.select(*DEAD_LETTER_FIELDS), root, "date", run_date, "json", ignoreNullFields="false")

@@ -15,10 +15,6 @@ from leadlake.schemas import UNIFIED_NAMES, UNIFIED_SCHEMA
 from leadlake.sinks.partitions import replace_partition
 
 
-def partition_path(root: str, run_date: str) -> str:
-    return f"{root.rstrip('/')}/processing_date={run_date}"
-
-
 def write_leads_partition(records: DataFrame, root: str, run_date: str) -> None:
     """Replace partition ``run_date`` of the table at ``root`` with
     ``records`` (creating the table if needed)."""
