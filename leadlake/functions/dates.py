@@ -33,8 +33,3 @@ def iso_date(raw: Column) -> Column:
     """The date a 'yyyy-MM-dd' text names, or NULL when the text is not a
     real date written exactly that way."""
     return F.when(raw.rlike(_ISO_DATE), F.try_to_date(raw, "yyyy-MM-dd"))
-
-
-def iso_date(text: Column) -> Column:
-    """The date that a text states as 'yyyy-MM-dd', or NULL."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))

@@ -19,7 +19,7 @@ from leadlake.operators import quality
 from leadlake.operators.attribution import enrich_leads, first_touch
 from leadlake.operators.classify import classify
 from leadlake.operators.normalize import conform_leads, normalize_adobe, normalize_ga4
-from leadlake.plans import audience, exports, traffic
+from leadlake.plans import audience, dashboard, exports, traffic
 from leadlake.plans import history as hist
 from leadlake.plans import lead_journeys as journeys
 from leadlake.plans.approximate import approx_distinct_users_by_campaign, approx_sessions_percentiles, heavy_campaigns
@@ -29,6 +29,7 @@ from leadlake.plans.conversion import fit_and_score
 from leadlake.plans.daily import build_analytics, dead_letters_between, plan_daily, unlisted_user_ids
 from leadlake.plans.id_repair import lead_id_typos
 from leadlake.plans.identity import identity_clusters
+from leadlake.plans.journeys import campaign_journeys as frequent_journeys
 from leadlake.plans.levels import daily_sessions, traffic_levels
 from leadlake.plans.reprocess import readmit_recovered, reprocess_dead_letters
 from leadlake.plans.spend import campaign_cost_per_lead, update_spend_table, upsert_spend
@@ -655,3 +656,18 @@ def campaign_removal_effect(spark: SparkSession, folder: str, rule_set: str = DE
 def traffic_change_points(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of steady daily traffic per account and source."""
     return traffic_levels(daily_sessions(_inputs(spark, folder)))
+
+
+def campaign_journeys(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET) -> DataFrame:
+    """Orders of campaigns that many converted leads went through."""
+    i = _inputs(spark, folder)
+    leads = classify(_latest_leads(i), load_rule_set(i.lead_rules, rule_set))
+    return frequent_journeys(leads, build_analytics(i), F.col("lead_classification") == CONVERTED)
+
+
+def dashboard_table(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET) -> DataFrame:
+    """Write analytics, ad cost and CRM lines as one table with each record's
+    data errors, and read it."""
+    i, root = _inputs(spark, folder), f"{work_folder(spark, 'dashboard')}/records"
+    dashboard.write_dashboard_table(spark, i, load_rule_set(i.lead_rules, rule_set), root)
+    return dashboard.read_dashboard_table(spark, root)

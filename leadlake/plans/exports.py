@@ -13,13 +13,19 @@ from leadlake.sources.tables import Inputs
 USUAL_DATES = 7
 
 
+def expected_exports(tracked_accounts: DataFrame) -> DataFrame:
+    """``(account_id, source_system)`` of every export that a listed account
+    should deliver each day."""
+    listed = tracked_accounts.where("listed")
+    return listed.where("size(ga4_property_ids) > 0").select("account_id", F.lit("ga4").alias("source_system")).unionByName(
+        listed.where("adobe_report_suite_id IS NOT NULL").select("account_id", F.lit("adobe").alias("source_system"))
+    )
+
+
 def export_completeness(inputs: Inputs) -> DataFrame:
     """Per date and expected export of a listed account: its rows, and how
     that compares with the mean of the seven dates before."""
-    listed = inputs.tracked_accounts.where("listed")
-    expected = listed.where("size(ga4_property_ids) > 0").select("account_id", F.lit("ga4").alias("source_system")).unionByName(
-        listed.where("adobe_report_suite_id IS NOT NULL").select("account_id", F.lit("adobe").alias("source_system"))
-    )
+    expected = expected_exports(inputs.tracked_accounts)
     rows = (
         sessions_lines(inputs.ga4_lines).select("account_id", "dt", F.lit("ga4").alias("source_system"))
         .unionByName(scan_adobe_rows(inputs.adobe_sessions).select("account_id", "dt", F.lit("adobe").alias("source_system")))

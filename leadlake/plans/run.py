@@ -109,6 +109,11 @@ def _progress(spark: SparkSession, progress_root: str) -> tuple[set[str], set[st
     return started, finished
 
 
+def started_dates(spark: SparkSession, progress_root: str) -> set[str]:
+    """Dates whose partitions a logged backfill may have replaced already."""
+    return _progress(spark, progress_root)[0]
+
+
 def _log(spark: SparkSession, progress_root: str, dates: list[str], state: str) -> None:
     stamp = datetime.now(timezone.utc).isoformat()
     spark.createDataFrame([(d, state, stamp) for d in dates], PROGRESS_SCHEMA).write.mode("append").parquet(progress_root)

@@ -43,7 +43,7 @@ class StreamSources:
     max_files_per_trigger: int = 8
 
 
-def _stream(spark: SparkSession, schema, path: str, max_files: int) -> DataFrame:
+def landed_stream(spark: SparkSession, schema, path: str, max_files: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
@@ -51,14 +51,14 @@ def analytics_stream(spark: SparkSession, sources: StreamSources, tracked_accoun
     """Unified analytics rows of listed accounts' 'sessions' files as a
     stream; a malformed GA4 line fails the query."""
     accounts = listed_accounts(tracked_accounts)
-    ga4 = sessions_lines(_stream(spark, GA4_LINES_SCHEMA, sources.ga4, sources.max_files_per_trigger))
+    ga4 = sessions_lines(landed_stream(spark, GA4_LINES_SCHEMA, sources.ga4, sources.max_files_per_trigger))
     ga4 = parse_ga4_lines(ga4.join(accounts, "account_id", "left_semi"))
-    adobe = scan_adobe_rows(_stream(spark, ADOBE_SESSIONS_SCHEMA, sources.adobe, sources.max_files_per_trigger))
+    adobe = scan_adobe_rows(landed_stream(spark, ADOBE_SESSIONS_SCHEMA, sources.adobe, sources.max_files_per_trigger))
     adobe = adobe.join(accounts, "account_id", "left_semi")
     return normalize_ga4(ga4).unionByName(normalize_adobe(adobe))
 
 
-def _trigger(writer, available_now: bool):
+def run_trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
@@ -80,7 +80,7 @@ def start_analytics_ingest(
         .partitionBy("processing_date")
         .outputMode("append")
     )
-    return _trigger(writer, available_now).start(table_root)
+    return run_trigger(writer, available_now).start(table_root)
 
 
 def read_ingested(spark: SparkSession, table_root: str) -> DataFrame:
@@ -124,7 +124,7 @@ def start_first_touch(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(batch_writer(updates_root))
     )
-    return _trigger(writer, available_now).start()
+    return run_trigger(writer, available_now).start()
 
 
 def read_first_touch(spark: SparkSession, updates_root: str) -> DataFrame:
@@ -152,9 +152,9 @@ def start_crm_rejects(
     """Count each batch's lines and add its counts to those stored.  The
     counts of every snapshot are kept, so lines may arrive late and in any
     order, and a restart goes on where it stopped."""
-    crm = _stream(spark, CRM_SNAPSHOTS_SCHEMA, crm_source, max_files_per_trigger)
+    crm = landed_stream(spark, CRM_SNAPSHOTS_SCHEMA, crm_source, max_files_per_trigger)
     writer = crm.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch_writer(updates_root, crm_line_counts))
-    return _trigger(writer, available_now).start()
+    return run_trigger(writer, available_now).start()
 
 
 def read_crm_rejects(spark: SparkSession, updates_root: str) -> DataFrame:
@@ -223,7 +223,7 @@ def start_campaign_sessions_daily(
         batch.unpersist()
 
     writer = analytics_stream(spark, sources, tracked_accounts).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, available_now).start()
+    return run_trigger(writer, available_now).start()
 
 
 def read_campaign_sessions_daily(

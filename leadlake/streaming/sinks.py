@@ -27,11 +27,13 @@ def batch_writer(root: str, summarise: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def current_rows(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest row per key across all written batches."""
+def current_rows(spark: SparkSession, root: str, keys: list[str], schema: str, before_batch: int | None = None) -> DataFrame:
+    """The newest row per key across all written batches, or those before one."""
     updates = read_if_present(spark, root, f"{schema}, batch_id bigint")
     if updates is None:
         return spark.createDataFrame([], schema)
+    if before_batch is not None:
+        updates = updates.where(F.col("batch_id") < before_batch)
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
