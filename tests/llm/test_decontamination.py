@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -7,7 +8,8 @@ from tests.llm.helpers import documents, prose
 
 
 def plain_overlaps(texts, items):
-    """All pairs with 13 aligned words of which four fifths agree."""
+    """All pairs with 13 aligned words of which four fifths agree, or whole
+    shorter items: all words of those under 8, and alone those under 5."""
     found = set()
     for d, text in enumerate(texts):
         for i, item in enumerate(items):
@@ -15,7 +17,10 @@ def plain_overlaps(texts, items):
             for shift in range(-len(b), len(a)):
                 same = [a[shift + k] == w for k, w in enumerate(b) if 0 <= shift + k < len(a)]
                 width = min(MIN_WORDS, len(b))
-                if width >= 8 and any(sum(same[k : k + width]) >= 0.8 * width for k in range(len(same) - width + 1)):
+                if 0 < width < 5:
+                    if a == b:
+                        found.add((d, i))
+                elif width and any(sum(same[k : k + width]) >= (0.8 if width >= 8 else 1) * width for k in range(len(same) - width + 1)):
                     found.add((d, i))
     return found
 
@@ -41,6 +46,22 @@ def test_overlaps_equal_brute_force(spark):
     assert kept == set(range(len(texts))) - {d for d, _ in expected}
 
 
+def test_short_items_are_found_wherever_their_words_were_changed(spark):
+    rng = random.Random(12)
+    items = [" ".join(f"w{n}x{i}" for i in range(n)) for n in range(1, 14)]
+    texts = []
+    for item in items:
+        words = item.split()
+        for changes in range(4):
+            for places in combinations(range(len(words)), changes):
+                changed = ["new" if i in places else w for i, w in enumerate(words)]
+                texts += [" ".join(changed)] if changes else [item, f"{prose(rng, 3)} {item} {prose(rng, 2)}"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    expected = plain_overlaps(texts, items)
+    assert {i for _, i in expected} == set(range(13))
+    assert {(r.doc_id, r.item_id) for r in contaminated(documents(spark, texts), benchmark).collect()} == expected
+
+
 def test_case_and_punctuation_do_not_matter_and_tables_may_be_empty(spark):
     item = "The quick brown fox jumps over the lazy dog while seven zebras watch quietly"
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
