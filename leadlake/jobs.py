@@ -11,6 +11,8 @@ Single-day jobs run for ``DEFAULT_RUN_DATE`` unless given another date.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ from leadlake.plans.reprocess import readmit_recovered, reprocess_dead_letters
 from leadlake.plans.spend import campaign_cost_per_lead, update_spend_table, upsert_spend
 from leadlake.plans.run import backfill, run_daily
 from leadlake.schemas import CONVERTED, DEAD_LETTER_REASONS, TIERS, UNIFIED_NAMES
-from leadlake.session import work_folder
+from leadlake.session import checkpoint_root, work_folder
 from leadlake.sinks.dead_letter import dead_letter_report as sink_dead_letter_report
 from leadlake.sinks.dead_letter import read_dead_letters, replace_dead_letters, write_dead_letter_dates, write_dead_letters
 from leadlake.sinks.leads_table import leads_report as sink_leads_report
@@ -437,7 +439,7 @@ def lead_conversion_model(
         history.where(F.col("snapshot_date") == label_snapshot),
         leads.where(F.col("snapshot_date") == score_snapshot),
         score_snapshot,
-        build_analytics(i),
+        build_analytics(_exports_until(i, max(train_snapshot, score_snapshot))),
         rules,
     )
 
@@ -530,10 +532,16 @@ def first_touch_all_dates(spark: SparkSession, folder: str) -> DataFrame:
     return first_touch_history(analytics_all_dates(spark, folder))
 
 
+def _exports_until(i: Inputs, last: str) -> Inputs:
+    """The inputs without later exports, which the scans then skip."""
+    tables = {t: getattr(i, t).where(F.col("dt") <= last) for t in ("ga4_lines", "adobe_sessions")}
+    return replace(i, **tables)
+
+
 def enriched_leads_history(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The run date's leads attributed over all analytics up to that date."""
     i = _inputs(spark, folder)
-    return enrich_leads_history(_day_leads(i, run_date), build_analytics(i), run_date)
+    return enrich_leads_history(_day_leads(i, run_date), build_analytics(_exports_until(i, run_date)), run_date)
 
 
 def campaign_lead_funnel(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -605,7 +613,10 @@ def lead_cohort_conversion(spark: SparkSession, folder: str, rule_set: str = DEF
 def match_gap_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Unmatched leads of every run date by the reason why nothing matched."""
     i = _inputs(spark, folder)
-    plan = plan_daily(i, None)
+    checkpoint_root(spark)
+    # Several steps look at these rows; storing the few columns parses them once.
+    touches = build_analytics(i).select("processing_date", "analytics_user_id", "date", "campaign_name").checkpoint()
+    plan = plan_daily(i, None, analytics=touches)
     return journeys.match_gap_causes(plan.leads, plan.analytics, unlisted_user_ids(i))
 
 

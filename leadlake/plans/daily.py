@@ -227,15 +227,17 @@ def plan_daily(
     run_dates: list[str] | None = None,
     rule_set: str | RuleSet = "default",
     error_timestamp: Column | None = None,
+    analytics: DataFrame | None = None,
 ) -> DailyPlan:
     """Plan the daily job for ``run_dates`` (every export date when ``None``).
+    ``analytics`` are their ``build_analytics`` rows, if they are stored already.
 
     The rule set is checked first, so an incomplete one fails the run before
     any data is read.
     """
     rules = rule_set if isinstance(rule_set, RuleSet) else load_rule_set(inputs.lead_rules, rule_set)
     spark = inputs.ga4_lines.sparkSession
-    analytics = build_analytics(inputs, run_dates)
+    analytics = build_analytics(inputs, run_dates) if analytics is None else analytics
 
     if run_dates is not None and len(run_dates) == 1:
         # One date: resolve its snapshot up front so the CRM scan is pruned to it.

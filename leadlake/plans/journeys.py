@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.operators.attribution import eligible_touch
+from leadlake.session import checkpoint_root
 
 MIN_PERCENT = 10
 MIN_LEADS = 10
@@ -33,6 +34,7 @@ def campaign_journeys(leads: DataFrame, analytics: DataFrame, converted: Column,
     without a dated campaign do not count.  Dates compare as text.  There is no
     limit on length: passes end when no journey is frequent.
     """
+    checkpoint_root(leads.sparkSession)
     touches = analytics.where(eligible_touch()).select("analytics_user_id", "date", "campaign_name").distinct()
     met = leads.select("analytics_user_id", F.coalesce(converted, F.lit(False)).alias("converted")).join(touches, "analytics_user_id").checkpoint()
     won = met.where("converted").select("analytics_user_id").distinct().count()

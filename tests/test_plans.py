@@ -48,3 +48,17 @@ def test_single_day_filters_reach_the_scans(spark, data_dir):
     assert "EqualTo(dt,2026-04-13)" in plan and "EqualTo(report,sessions)" in plan
     assert "EqualTo(snapshot_date,2026-04-13)" in plan
     assert "EqualTo(listed,true)" in plan
+
+
+def test_history_skips_later_exports(spark, data_dir):
+    plan = _plan(jobs.enriched_leads_history(spark, f"{data_dir}/sf0.01"))
+    assert plan.count("LessThanOrEqual(dt,2026-04-13)") == 2
+
+
+@pytest.mark.parametrize(("job", "parses"), [(jobs.match_gap_causes, 0), (jobs.top_campaigns_by_share, 1)])
+def test_reports_parse_exports_once(spark, data_dir, job, parses):
+    """GA4 lines are parsed inside a Generate step; stored rows need none."""
+    found = job(spark, f"{data_dir}/sf0.01")
+    found.collect()
+    executed = [part.split("== Initial Plan ==")[0] for part in _plan(found).split("== Final Plan ==")[1:]]
+    assert executed and sum(tree.count("Generate (") for tree in executed) == parses
