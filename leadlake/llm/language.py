@@ -9,7 +9,8 @@ of the buckets that it has.
 The posterior only compares languages: over hundreds of n-grams it goes to 1
 for one of them, whatever the text is.  Whether a text is in that language at
 all shows in its fit, the mean log probability of its n-grams, against a floor
-that is learned from the labelled texts of the language.
+that is learned from the labelled texts of the language.  Both the model and the
+floors come from every labelled text; only sums of bounded size leave the tasks.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ from leadlake.llm.words import text_groups
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
-#: Labelled rows to learn from, per language: a bounded sample suffices.
-SAMPLE_ROWS = 4_000
 #: A language's floor lies this far below the fit that nine tenths of its
 #: labelled texts reach: n-grams are then e^4, or 55, times less likely.
 FLOOR_MARGIN = 4.0
@@ -105,40 +104,36 @@ class LanguageModel:
         names = [self.languages[b] if s else UNDETERMINED for b, s in zip(best, some)]
         return names, np.where(some, score, 0.0), np.where(some, fit, -np.inf)
 
-    def fit_without(self, text: str, language: str) -> float | None:
-        """The fit in ``language`` of a text that the model learned from, as
-        if it had not; null for a text without letters."""
-        bucket, own = np.unique(ngram_buckets([text], len(self.weights))[0], return_counts=True)
-        if not len(own):
-            return None
+    def fits_without(self, texts: list[str], language: str) -> np.ndarray:
+        """The fits in ``language`` of texts that the model learned from, each
+        as if it had not been among them; NaN for a text without letters."""
+        bucket, count = ngram_buckets(texts, len(self.weights))
+        owner = np.repeat(np.arange(len(texts)), count)
+        pair, own = np.unique(owner * len(self.weights) + bucket, return_counts=True)
+        owner, bucket = np.divmod(pair, len(self.weights))
         at = self.languages.index(language)
-        total = self.totals[at]
-        others = np.exp(self.weights[bucket, at].astype(np.float64)) * total - own
+        total, weights = self.totals[at], self.weights[:, at].astype(np.float64)
         # Rounding aside, every bucket keeps what smoothing gave it.
-        least = np.exp(float(self.weights[:, at].min())) * total
-        return float(own @ np.log(np.maximum(others, least) / (total - own.sum())) / own.sum())
+        others = np.maximum(np.exp(weights[bucket]) * total - own, np.exp(weights.min()) * total)
+        sums = np.bincount(owner, own * np.log(others), len(texts))
+        return np.where(count > 0, sums / np.maximum(count, 1) - np.log(total - count), np.nan)
 
 
-def _sample(labelled: DataFrame, text: str, lang: str, sample_rows: int) -> tuple[DataFrame, dict[str, int]]:
-    """About ``sample_rows`` rows ``(text, lang)`` of every language, chosen by
-    a hash of the text, and how many rows each language has in all."""
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not sizes:
-        return rows, sizes
-    shares = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, sample_rows / n))))
-    place = F.pmod(F.xxhash64("text", F.lit("language sample")), F.lit(1 << 20)) / (1 << 20)
-    return rows.where(place < F.element_at(shares, F.col("lang"))), sizes
+def _labelled(docs: DataFrame, text: str, lang: str) -> DataFrame:
+    """The rows ``(text, lang)`` that have both."""
+    return docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
 
 
-def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = SAMPLE_ROWS, smoothing: float = 0.5) -> LanguageModel:
-    """Learn from about ``sample_rows`` whole texts of every language.
+def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", smoothing: float = 0.5) -> LanguageModel:
+    """Learn from every whole text that has a language.
 
-    Rows without a text or language teach nothing.  The sample is chosen by a
-    hash of the text, so that a run repeated on the same rows learns the same.
+    Rows without a text or language teach nothing.  Tasks count the n-grams of
+    their texts by bucket, so what is shuffled and collected does not grow with
+    the texts.
     """
     bound_batches(labelled.sparkSession)
-    sample, sizes = _sample(labelled, text, lang, sample_rows)
+    rows = _labelled(labelled, text, lang)
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return LanguageModel((), np.zeros(0), np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
 
@@ -147,15 +142,14 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
         for batch in batches:
             names = np.array(batch["lang"].to_pylist(), object)
             for name in set(names):
-                for texts in text_groups(batch["text"].filter(pa.array(names == name))):
+                for texts in text_groups(batch["text"].filter(pa.array(names == name)), 1 << 18):
                     n = np.bincount(ngram_buckets(texts)[0], minlength=BUCKETS)
                     found[name] = found.get(name, 0) + n
         for name, n in found.items():
             used = np.flatnonzero(n)
             yield pa.record_batch([[name] * len(used), used, n[used]], ["lang", "bucket", "n"])
 
-    # The sample is bounded, so a fixed number of tasks can count it.
-    counts = sample.repartition(16).mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+    counts = rows.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     found = counts.toPandas()
     languages = tuple(sorted(sizes))
     table = np.full((BUCKETS, len(languages)), smoothing)
@@ -165,24 +159,32 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
     return LanguageModel(languages, np.log(rows_of / rows_of.sum()), np.log(table / totals).astype(np.float32), totals)
 
 
-def language_floors(labelled: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang", sample_rows: int = SAMPLE_ROWS) -> dict[str, float]:
+def language_floors(labelled: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang") -> dict[str, float]:
     """The lowest fit that a text of each language may have.
 
-    ``labelled`` and ``sample_rows`` are those that the model was fitted with.
-    Each text is judged by what the others taught, and equal texts count once,
-    so neither a small sample nor a common text raises the floor.
+    ``labelled`` are the rows that the model was fitted with, and all of them
+    count.  Each text is judged by what the others taught, and equal texts count
+    once, so neither few texts nor a common text raise the floor.
     """
-    sample, sizes = _sample(labelled, text, lang, sample_rows)
-    if not sizes:
+    if not model.languages:
         return {}
+    bound_batches(labelled.sparkSession)
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def fit(texts: pd.Series, langs: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.fit_without(t, x) for t, x in zip(texts, langs)], dtype="float64")
-
-    fits = sample.repartition(16).select("lang", fit("text", "lang").alias("fit")).dropna().distinct()
-    usual = fits.groupBy("lang").agg(F.percentile("fit", F.lit(0.1)).alias("fit")).collect()
+        fits = np.full(len(texts), np.nan)
+        for name in langs.unique():
+            rows = np.flatnonzero(langs == name)
+            groups = text_groups(pa.array(texts.iloc[rows], pa.string()), 1 << 18)
+            fits[rows] = np.concatenate([shared.value.fits_without(some, name) for some in groups])
+        return pd.Series(fits)
+
+    fits = _labelled(labelled, text, lang).select("lang", fit("text", "lang").alias("fit")).where(~F.isnan("fit")).distinct()
+    # Fits are rounded and counted first: a language then has a bounded number
+    # of them, however many texts it has.
+    counted = fits.groupBy("lang", F.round("fit", 4).alias("fit")).agg(F.count(F.lit(1)).alias("n"))
+    usual = counted.groupBy("lang").agg(F.percentile("fit", F.lit(0.1), F.col("n")).alias("fit")).collect()
     return dict.fromkeys(model.languages, -np.inf) | {r["lang"]: r["fit"] - FLOOR_MARGIN for r in usual}
 
 

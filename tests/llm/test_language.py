@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from leadlake.llm.language import UNDETERMINED, fit_languages, held_out, identify_languages, ngram_buckets, predicted_languages
+from leadlake.llm.language import BUCKETS, FLOOR_MARGIN, UNDETERMINED, fit_languages, held_out, identify_languages, language_floors, ngram_buckets, predicted_languages
 from tests.llm.helpers import SCHEMA
 
 
@@ -29,6 +30,24 @@ def test_small_made_up_languages(spark):
     assert got[5].language.lang in words and 0 < got[5].language.score <= 1
 
 
+def test_every_labelled_text_counts(spark):
+    rng = random.Random(4)
+    # Made-up words; one text is empty and one stands there twice.
+    texts = ["".join(rng.choices("abcdefgh", k=rng.randint(3, 12))) for _ in range(9000)]
+    texts += ["", texts[0]]
+    docs = spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string").repartition(3)
+    model = fit_languages(docs)
+    counts = np.bincount(ngram_buckets(texts)[0], minlength=BUCKETS)
+    assert model.totals.tolist() == [counts.sum() + 0.5 * BUCKETS]
+    fits = []
+    for text in set(texts) - {""}:
+        own = np.bincount(ngram_buckets([text])[0], minlength=BUCKETS)
+        others = counts + 0.5 - own
+        fits.append(own @ np.log(others / others.sum()) / own.sum())
+    floors = language_floors(docs, model)
+    assert list(floors) == ["aa"] and abs(floors["aa"] - (np.percentile(fits, 10) - FLOOR_MARGIN)) < 2e-3
+
+
 def test_no_labels_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "text", None, None, 4), (2, None, "en", None, 0)], SCHEMA)
     model = fit_languages(docs)
