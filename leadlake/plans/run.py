@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.plans.daily import COUNTER_NAMES, MATCH_RATE_THRESHOLD, plan_daily, span_dates
+from leadlake.plans.daily import COUNTER_NAMES, MATCH_RATE_THRESHOLD, build_analytics, plan_daily, span_dates
 from leadlake.schemas import COLD, CONVERTED, NURTURING, QUALIFIED
 from leadlake.sinks.dead_letter import write_dead_letter_dates, write_dead_letters
 from leadlake.sinks.leads_table import write_leads_partition, write_leads_partitions
@@ -146,13 +146,19 @@ def backfill(
     result = BackfillResult(leads_root, dead_letter_root, skipped=[d for d in run_dates if d in done])
     for start in range(0, len(pending), dates_per_job):
         batch = pending[start : start + dates_per_job]
-        plan = plan_daily(inputs, batch, rule_set)
-        for d in sorted(started.intersection(batch)):
-            write_leads_partition(plan.records().limit(0), leads_root, d)
-            write_dead_letters(plan.dead_letters().limit(0), dead_letter_root, d)
-        _log(spark, progress_root, batch, "started")
-        write_leads_partitions(plan.records(), leads_root)
-        write_dead_letter_dates(plan.dead_letters(), dead_letter_root)
+        # Both the output rows and first touch need the parsed exports.  They are
+        # kept on disk, so memory does not grow with the dates of a job.
+        analytics = build_analytics(inputs, batch).persist(StorageLevel.DISK_ONLY)
+        try:
+            plan = plan_daily(inputs, batch, rule_set, analytics=analytics)
+            for d in sorted(started.intersection(batch)):
+                write_leads_partition(plan.records().limit(0), leads_root, d)
+                write_dead_letters(plan.dead_letters().limit(0), dead_letter_root, d)
+            _log(spark, progress_root, batch, "started")
+            write_leads_partitions(plan.records(), leads_root)
+            write_dead_letter_dates(plan.dead_letters(), dead_letter_root)
+        finally:
+            analytics.unpersist()
         _log(spark, progress_root, batch, "finished")
         result.finished.extend(batch)
     return result
