@@ -180,7 +180,9 @@ def language_floors(labelled: DataFrame, model: LanguageModel, text: str = "text
             fits[rows] = np.concatenate([shared.value.fits_without(some, name) for some in groups])
         return pd.Series(fits)
 
-    fits = _labelled(labelled, text, lang).select("lang", fit("text", "lang").alias("fit")).where(~F.isnan("fit")).distinct()
+    # Spark repeats a deterministic function for every use of its result, here
+    # in the filter too, and each task would then hold a second Python worker.
+    fits = _labelled(labelled, text, lang).select("lang", fit.asNondeterministic()("text", "lang").alias("fit")).where(~F.isnan("fit")).distinct()
     # Fits are rounded and counted first: a language then has a bounded number
     # of them, however many texts it has.
     counted = fits.groupBy("lang", F.round("fit", 4).alias("fit")).agg(F.count(F.lit(1)).alias("n"))

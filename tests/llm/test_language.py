@@ -1,9 +1,21 @@
 import random
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from leadlake.llm.language import BUCKETS, FLOOR_MARGIN, UNDETERMINED, fit_languages, held_out, identify_languages, language_floors, ngram_buckets, predicted_languages
+from leadlake.llm.language import (
+    BUCKETS,
+    FLOOR_MARGIN,
+    UNDETERMINED,
+    LanguageModel,
+    fit_languages,
+    held_out,
+    identify_languages,
+    language_floors,
+    ngram_buckets,
+    predicted_languages,
+)
 from tests.llm.helpers import SCHEMA
 
 
@@ -48,6 +60,27 @@ def test_every_labelled_text_counts(spark):
     assert list(floors) == ["aa"] and abs(floors["aa"] - (np.percentile(fits, 10) - FLOOR_MARGIN)) < 2e-3
 
 
+@dataclass(frozen=True)
+class LoggedModel(LanguageModel):
+    """Writes down every text whose fit it is asked for."""
+
+    log: str
+
+    def fits_without(self, texts: list[str], language: str) -> np.ndarray:
+        with open(self.log, "a") as log:
+            log.write("".join(f"{t}\n" for t in texts))
+        return super().fits_without(texts, language)
+
+
+def test_floors_judge_every_text_once(spark, tmp_path):
+    texts = [f"{a}{b}" for a in "abcdefgh" for b in "klmnopqr"]
+    docs = spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string").repartition(3)
+    model = fit_languages(docs)
+    logged = LoggedModel(**vars(model), log=str(tmp_path / "log"))
+    assert language_floors(docs, logged) == language_floors(docs, model)
+    assert sorted((tmp_path / "log").read_text().split()) == texts
+
+
 def test_no_labels_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "text", None, None, 4), (2, None, "en", None, 0)], SCHEMA)
     model = fit_languages(docs)
